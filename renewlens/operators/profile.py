@@ -87,7 +87,12 @@ def donation_summary(donations: DataFrame) -> DataFrame:
     Copies of a gift share its ``gift_id``; each gift counts once.
     """
     gifts = _keyed(donations).groupBy("member_id", "gift_id").agg(F.max("amount").alias("amount"))
-    return gifts.groupBy("member_id").agg(
+    return gift_totals(gifts)
+
+
+def gift_totals(gifts: DataFrame) -> DataFrame:
+    """Per member, the sum of amounts and the number of gifts, one row per gift given."""
+    return _keyed(gifts).groupBy("member_id").agg(
         F.sum("amount").cast("decimal(28,2)").alias("total_lifetime_donations"),
         F.count("gift_id").alias("number_of_donations"),
     )
