@@ -101,6 +101,27 @@ def first_term_renewal_rate(eligible: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+# Tenure bands of the tenure table: terms 1, 2 and 3 stand alone, later terms share band 4.
+TOP_TENURE_BAND = 4
+
+
+def tenure_renewal_rates(eligible: DataFrame, as_of: dt.date) -> DataFrame:
+    """Renewal rate of mature terms per category and tenure band (term ordinal, 4 = 4th on)."""
+    band = F.least(F.col("membership_year"), F.lit(TOP_TENURE_BAND)).cast("int")
+    agg = (
+        mature_terms(eligible, as_of)
+        .groupBy("member_category", band.alias("tenure_band"))
+        .agg(F.count(F.lit(1)).alias("member_count"), F.sum("renewed").alias("renewed_count"))
+    )
+    return agg.select(
+        "member_category",
+        "tenure_band",
+        "member_count",
+        "renewed_count",
+        _rate("renewed_count", "member_count").alias("renewal_rate"),
+    )
+
+
 def seasonal_renewal_rates(eligible: DataFrame, as_of: dt.date) -> DataFrame:
     """Renewal rate of mature terms by calendar month of expiry and category."""
     agg = (

@@ -79,6 +79,14 @@ def first_term_renewal_rate(
     return rates.first_term_renewal_rate(eligible_terms(spark, tables_dir, d), d)
 
 
+def tenure_renewal_rates(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Renewal rate of mature report terms by tenure band and category."""
+    d = run_date(as_of)
+    return rates.tenure_renewal_rates(eligible_terms(spark, tables_dir, d), d)
+
+
 def seasonal_renewal_rates(
     spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None
 ) -> DataFrame:

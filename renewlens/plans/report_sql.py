@@ -135,6 +135,13 @@ SELECT member_category, CAST(CASE WHEN membership_year = 1 THEN 1 ELSE 0 END AS
        {_tenths('sum(renewed)', 'count(*)')} / 10.0 AS renewal_rate
 FROM mature GROUP BY 1, 2"""
 
+TENURE_RENEWAL_RATES_SQL = f"""
+WITH {_REPORT_BASE}, {MATURE_CTE}
+SELECT member_category, CAST(least(membership_year, 4) AS INTEGER) AS tenure_band,
+       count(*) AS member_count, sum(renewed) AS renewed_count,
+       {_tenths('sum(renewed)', 'count(*)')} / 10.0 AS renewal_rate
+FROM mature GROUP BY 1, 2"""
+
 SEASONAL_RENEWAL_RATES_SQL = f"""
 WITH {_REPORT_BASE}, {MATURE_CTE}
 SELECT CAST(month(expiration_date) AS INTEGER) AS exp_month, member_category,

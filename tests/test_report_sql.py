@@ -16,6 +16,7 @@ CASES = [
     ("renewal_rate_by_category", report.renewal_rate_by_category, report_sql.RENEWAL_RATE_BY_CATEGORY_SQL),
     ("overall_renewal_rate", report.overall_renewal_rate, report_sql.OVERALL_RENEWAL_RATE_SQL),
     ("first_term_renewal_rate", report.first_term_renewal_rate, report_sql.FIRST_TERM_RENEWAL_RATE_SQL),
+    ("tenure_renewal_rates", report.tenure_renewal_rates, report_sql.TENURE_RENEWAL_RATES_SQL),
     ("seasonal_renewal_rates", report.seasonal_renewal_rates, report_sql.SEASONAL_RENEWAL_RATES_SQL),
     ("cohort_timing_rates", report.cohort_timing_rates, report_sql.COHORT_TIMING_RATES_SQL),
     ("cohort_count_matrix", report.cohort_count_matrix, report_sql.COHORT_COUNT_MATRIX_SQL),
