@@ -1,4 +1,4 @@
-"""Timing, seasonality and archived-report jobs against reference SQL and their contracts."""
+"""Timing, seasonality and archived-report jobs against reference SQL and exact counterparts."""
 
 from __future__ import annotations
 
