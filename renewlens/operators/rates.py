@@ -122,6 +122,34 @@ def tenure_renewal_rates(eligible: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def county_renewal_rates(eligible: DataFrame, as_of: dt.date, addresses: DataFrame) -> DataFrame:
+    """Renewal rate of mature terms per county of the member's address and category.
+
+    ``addresses`` has ``member_id`` and ``county`` (one row per address). A member listed in
+    several counties counts in each; terms of members without an address, or whose address
+    has no county, count under a null county. Terms are first reduced to counts per member
+    and category, so a member with very many terms is one row before the join.
+    """
+    per_member = (
+        mature_terms(eligible, as_of)
+        .groupBy("member_id", "member_category")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("renewed").alias("_r"))
+    )
+    counties = addresses.filter(F.col("member_id").isNotNull()).select("member_id", "county").distinct()
+    agg = (
+        per_member.join(counties, "member_id", "left")
+        .groupBy("county", "member_category")
+        .agg(F.sum("_n").alias("member_count"), F.sum("_r").alias("renewed_count"))
+    )
+    return agg.select(
+        "county",
+        "member_category",
+        "member_count",
+        "renewed_count",
+        _rate("renewed_count", "member_count").alias("renewal_rate"),
+    )
+
+
 def seasonal_renewal_rates(eligible: DataFrame, as_of: dt.date) -> DataFrame:
     """Renewal rate of mature terms by calendar month of expiry and category."""
     agg = (

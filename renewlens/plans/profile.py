@@ -33,6 +33,15 @@ def correct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.correct_addresses(enrich_addresses(spark, tables_dir), _read(spark, tables_dir, "address_fixes"))
 
 
+def county_renewal_rates(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Renewal rate of mature report terms per county of the member's corrected address."""
+    from renewlens.operators import rates
+    from renewlens.plans.report import eligible_terms
+
+    d = run_date(as_of)
+    return rates.county_renewal_rates(eligible_terms(spark, tables_dir, d), d, correct_addresses(spark, tables_dir))
+
+
 def scholarship_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.scholarship_flags(_read(spark, tables_dir, "scholarship_awards"))
 

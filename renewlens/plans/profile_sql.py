@@ -6,7 +6,14 @@ a different shape from the Spark job, so the two check each other. Run date 2020
 
 from __future__ import annotations
 
-from renewlens.plans.report_sql import CLEAN_HISTORY_CTE, NORMALIZED_CTE, sequenced_cte
+from renewlens.plans.report_sql import (
+    _REPORT_BASE,
+    CLEAN_HISTORY_CTE,
+    MATURE_CTE,
+    NORMALIZED_CTE,
+    _tenths,
+    sequenced_cte,
+)
 
 
 def _c(col: str) -> str:
@@ -290,3 +297,11 @@ SELECT source, count(DISTINCT id) AS distinct_ids,
        count(DISTINCT id) FILTER (WHERE id IN (SELECT id FROM hist)) AS in_history,
        count(*) FILTER (WHERE id IS NULL) AS rows_without_id
 FROM all_ids GROUP BY source"""
+
+COUNTY_RENEWAL_RATES_SQL = f"""
+WITH {_REPORT_BASE}, {MATURE_CTE}, {ADDRESSES_CTE},
+counties AS (SELECT DISTINCT member_id, county FROM corrected WHERE member_id IS NOT NULL)
+SELECT c.county, m.member_category, count(*) AS member_count, sum(m.renewed) AS renewed_count,
+       {_tenths('sum(m.renewed)', 'count(*)')} / 10.0 AS renewal_rate
+FROM mature m LEFT JOIN counties c ON m.member_id = c.member_id
+GROUP BY 1, 2"""
