@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewlens.functions import (
+    clean_text,
     last_day_of_prior_month,
     maturity_limit,
     month_label,
@@ -150,6 +151,54 @@ def county_renewal_rates(eligible: DataFrame, as_of: dt.date, addresses: DataFra
     )
 
 
+# Calendar months before the expiry month in which a gift marks the term as a donor's.
+GIFT_LOOKBACK_MONTHS = 12
+
+
+def donor_renewal_rates(eligible: DataFrame, as_of: dt.date, donations: DataFrame) -> DataFrame:
+    """Renewal rate of mature terms per category, for members who gave before expiry or not.
+
+    ``gift_before`` is 1 when the member has a gift dated in the expiry month or in the
+    twelve calendar months before it, else 0. Gifts are reduced to distinct months per member
+    and each month is spread over the thirteen expiry months it covers, so the terms meet a
+    distinct (member, month) set in an equi-join: no range join and no pairs of terms and
+    gifts. Terms are counted per member, category and expiry month before the join, so a
+    member with very many terms is a few rows there.
+    """
+    gift_months = (
+        donations.select(clean_text("member_id").alias("member_id"), F.trunc("gift_date", "month").alias("_gm"))
+        .filter(F.col("member_id").isNotNull() & F.col("_gm").isNotNull())
+        .distinct()
+    )
+    covered = (
+        gift_months.select(
+            "member_id",
+            F.explode(
+                F.transform(F.sequence(F.lit(0), F.lit(GIFT_LOOKBACK_MONTHS)), lambda k: F.add_months("_gm", k))
+            ).alias("_em"),
+        )
+        .distinct()
+        .withColumn("_gave", F.lit(1))
+    )
+    per_month = (
+        mature_terms(eligible, as_of)
+        .groupBy("member_id", "member_category", F.trunc("expiration_date", "month").alias("_em"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("renewed").alias("_r"))
+    )
+    agg = (
+        per_month.join(covered, ["member_id", "_em"], "left")
+        .groupBy("member_category", F.coalesce("_gave", F.lit(0)).cast("int").alias("gift_before"))
+        .agg(F.sum("_n").alias("member_count"), F.sum("_r").alias("renewed_count"))
+    )
+    return agg.select(
+        "member_category",
+        "gift_before",
+        "member_count",
+        "renewed_count",
+        _rate("renewed_count", "member_count").alias("renewal_rate"),
+    )
+
+
 def seasonal_renewal_rates(eligible: DataFrame, as_of: dt.date) -> DataFrame:
     """Renewal rate of mature terms by calendar month of expiry and category."""
     agg = (

@@ -42,6 +42,15 @@ def county_renewal_rates(spark: SparkSession, tables_dir: str, as_of: dt.date |
     return rates.county_renewal_rates(eligible_terms(spark, tables_dir, d), d, correct_addresses(spark, tables_dir))
 
 
+def donor_renewal_rates(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Renewal rate of mature report terms for members with and without a recent gift."""
+    from renewlens.operators import rates
+    from renewlens.plans.report import eligible_terms
+
+    d = run_date(as_of)
+    return rates.donor_renewal_rates(eligible_terms(spark, tables_dir, d), d, _read(spark, tables_dir, "donations"))
+
+
 def scholarship_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.scholarship_flags(_read(spark, tables_dir, "scholarship_awards"))
 

@@ -305,3 +305,20 @@ SELECT c.county, m.member_category, count(*) AS member_count, sum(m.renewed) AS
        {_tenths('sum(m.renewed)', 'count(*)')} / 10.0 AS renewal_rate
 FROM mature m LEFT JOIN counties c ON m.member_id = c.member_id
 GROUP BY 1, 2"""
+
+DONOR_RENEWAL_RATES_SQL = f"""
+WITH {_REPORT_BASE}, {MATURE_CTE},
+gift_months AS (
+  SELECT DISTINCT {_c('member_id')} AS member_id, CAST(date_trunc('month', gift_date) AS DATE) AS gm
+  FROM donations WHERE {_c('member_id')} IS NOT NULL AND gift_date IS NOT NULL),
+flagged AS (
+  SELECT m.member_category, m.renewed,
+         CASE WHEN EXISTS (
+           SELECT 1 FROM gift_months g
+           WHERE g.member_id = m.member_id
+             AND g.gm BETWEEN CAST(date_trunc('month', m.expiration_date) - INTERVAL 12 MONTH AS DATE)
+                          AND CAST(date_trunc('month', m.expiration_date) AS DATE)) THEN 1 ELSE 0 END AS gift_before
+  FROM mature m)
+SELECT member_category, CAST(gift_before AS INTEGER) AS gift_before, count(*) AS member_count,
+       sum(renewed) AS renewed_count, {_tenths('sum(renewed)', 'count(*)')} / 10.0 AS renewal_rate
+FROM flagged GROUP BY 1, 2"""

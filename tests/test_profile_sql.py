@@ -22,6 +22,7 @@ CASES = [
     ("member_profile", P.member_profile, Q.MEMBER_PROFILE_SQL),
     ("county_member_counts", P.county_member_counts, Q.COUNTY_MEMBER_COUNTS_SQL),
     ("county_renewal_rates", P.county_renewal_rates, Q.COUNTY_RENEWAL_RATES_SQL),
+    ("donor_renewal_rates", P.donor_renewal_rates, Q.DONOR_RENEWAL_RATES_SQL),
     ("address_key_audit", P.address_key_audit, Q.ADDRESS_KEY_AUDIT_SQL),
     ("postal_key_audit", P.postal_key_audit, Q.POSTAL_KEY_AUDIT_SQL),
     ("children_key_audit", P.children_key_audit, Q.CHILDREN_KEY_AUDIT_SQL),
