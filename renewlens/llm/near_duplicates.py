@@ -8,9 +8,10 @@ which cost a key per shingle, on just its first ``e`` segments of two shingles o
 any ``e`` such segments, one differs in a single shingle if no key has matched. The few sets
 with too few such segments share keys for empty segments among themselves.
 
-Keys only propose pairs; every link is verified on the whole texts. Copies are verified
-against the smallest document they share a key with, and further pairs only where that leaves
-a group of keys in several components.
+Keys only propose pairs; every link is verified on the whole texts. Equal sets
+count once. The hub of a group is the document that shares most keys with all others, as the
+original of many edited copies does. Each document is first verified against the hub it shares
+most keys with; further pairs only where that leaves a group in several components.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from renewlens.llm.texts import ROW_BITS, SPACE, Block, blocks, hash_spans, map_
 WORDS = 5
 """Words in a shingle."""
 
-BINS = 64
-"""Bins of the histogram that rules pairs out before their texts are compared."""
+BINS = 256
+"""Bins, each a byte, of the histogram that rules pairs out before their texts are compared."""
 
 _PLACE = np.uint64(64 - ROW_BITS)
 _WORD = np.random.default_rng(11).integers(1, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
@@ -117,12 +118,12 @@ def _describe(block: Block) -> list:
         total = np.concatenate([[np.uint64(0)], np.cumsum(part, dtype=np.uint64)])
         prints.append((total[ends] - total[ends - sizes]).view(np.int64))
     bins = np.bincount(row * BINS + (value % np.uint64(BINS)).astype(np.int64), minlength=len(sizes) * BINS)
-    bins = bins.reshape(-1, BINS).astype(np.uint32)
+    bins = np.minimum(bins, 255).reshape(-1, BINS).astype(np.uint8)
     return [sizes.astype(np.int64), *prints, pa.array([x.tobytes() for x in bins], pa.binary())]
 
 
 def _propose(docs: DataFrame, parts: int) -> DataFrame:
-    """Groups of documents that share a key, each as an array ``members`` of ids.
+    """Groups of documents that share keys (``weight`` of them), as an array ``members`` of ids.
 
     Keys are shuffled packed, thousands to a row. Of equal sets that one task reads together
     only one sends keys.
@@ -177,16 +178,17 @@ def _propose(docs: DataFrame, parts: int) -> DataFrame:
         total = np.concatenate([[np.uint64(0)], np.cumsum(mix(ids.astype(np.uint64)), dtype=np.uint64)])
         ends = np.cumsum(counts)
         name = total[ends] - total[ends - counts]
-        kept = np.zeros(len(counts), bool)
-        kept[np.unique(name, return_index=True)[1]] = True
-        kept &= counts > 1
+        _, first, keys_of = np.unique(name, return_index=True, return_counts=True)
+        weight = np.zeros(len(counts), np.int64)
+        weight[first] = keys_of
+        kept = (weight > 0) & (counts > 1)
         offsets = np.concatenate([[0], np.cumsum(counts[kept])]).astype(np.int32)
         members = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[kept[group]]))
-        return pa.table({"name": name[kept].view(np.int64), "members": members})
+        return pa.table({"name": name[kept].view(np.int64), "weight": weight[kept], "members": members})
 
     schema = StructType([StructField("part", LongType()), StructField("keys", BinaryType()), StructField("ids", BinaryType())])
     sent = docs.select("doc_id", "text").mapInArrow(send, schema)
-    return sent.groupBy("part").applyInArrow(meet, "name long, members array<long>")
+    return sent.groupBy("part").applyInArrow(meet, "name long, weight long, members array<long>")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -212,21 +214,34 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _across(table: pa.Table) -> pa.Table:
-    """Pairs of a group that lie in different components and can still be similar.
-
-    Compares sizes and histograms, whose difference can't exceed that of the sets.
-    """
-    ids, of, sizes = (np.asarray(table.column(x).combine_chunks()) for x in ("doc", "component", "n_shingles"))
-    bins = np.stack([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("bins")]).astype(np.int32)
-    found = []
-    for i in range(len(ids) - 1):
-        rest = np.flatnonzero(of[i + 1 :] != of[i]) + i + 1
-        both = sizes[rest] + sizes[i]
-        rest, both = rest[9 * np.abs(sizes[rest] - sizes[i]) <= both], both[9 * np.abs(sizes[rest] - sizes[i]) <= both]
-        rest = rest[9 * np.abs(bins[rest] - bins[i]).sum(1) <= both]
-        found.append(np.stack([np.minimum(ids[i], ids[rest]), np.maximum(ids[i], ids[rest])]))
-    pairs = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+    """Pairs within groups that lie in different components and are close enough in size."""
+    name, ids, of, sizes = (np.asarray(table.column(x).combine_chunks()) for x in ("name", "doc", "component", "n_shingles"))
+    order = np.argsort(name, kind="stable")
+    name, ids, of, sizes = name[order], ids[order], of[order], sizes[order]
+    after = np.searchsorted(name, name, side="right") - np.arange(len(name)) - 1
+    total, found, start = np.cumsum(after), [np.zeros((0, 2), np.int64)], 0
+    while start < len(name):
+        end = max(start + 1, int(np.searchsorted(total, total[start] - after[start] + _PASS, side="right")))
+        count = after[start:end]
+        one = np.repeat(np.arange(start, end), count)
+        two = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count)
+        good = (of[one] != of[two]) & (9 * np.abs(sizes[one] - sizes[two]) <= sizes[one] + sizes[two])
+        one, two = ids[one[good]], ids[two[good]]
+        found.append(np.unique(np.stack([np.minimum(one, two), np.maximum(one, two)], 1), axis=0))
+        start = end
+    pairs = np.concatenate(found)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep pairs whose histograms allow a link: they can't differ by more than the sets do."""
+    for batch in batches:
+        one, two = (
+            np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+            for x in ("bins", "other")
+        )
+        most = np.asarray(batch.column("n_shingles")) + np.asarray(batch.column("others"))
+        yield batch.select(["a", "b"]).filter(pa.array(9 * np.abs(one - two).sum(1, dtype=np.int64) <= most))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -249,19 +264,30 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies = stored(full.join(least, same).select("doc_id", "copy_of"), f"{folder}/copies")
     sources = docs.where("doc_id is not null")
 
-    groups = stored(_propose(sources, parts), f"{folder}/groups").dropDuplicates(["name"])
-    members = groups.select("name", F.array_min("members").alias("least"), F.explode("members").alias("doc"))
-    stars = members.where("doc != least").groupBy(F.col("doc").alias("a")).agg(F.min("least").alias("b"))
+    groups = stored(_propose(sources, parts), f"{folder}/groups")
+    members = groups.select("name", "weight", F.explode("members").alias("doc_id")).join(copies, "doc_id")
+    members = members.groupBy("name", F.col("copy_of").alias("doc")).agg(F.max("weight").alias("weight"))
+    several = members.groupBy("name").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(several, "name"), f"{folder}/members")
+    shares = members.groupBy("doc").agg(F.sum(F.expr("weight * (n - 1)")).alias("shares"))
+    ranked = members.join(shares, "doc")
+    hubs = ranked.groupBy("name").agg(F.expr("max_by(doc, struct(shares, -doc))").alias("hub"))
+    stars = members.join(hubs, "name").where("doc != hub").groupBy("doc", "hub").agg(F.sum("weight").alias("weight"))
+    stars = stars.groupBy(F.col("doc").alias("a")).agg(F.expr("max_by(hub, struct(weight, -hub))").alias("b"))
     equal = copies.where("doc_id != copy_of").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
-    links = stored(_linked(sources, stars.join(equal, ["a", "b"], "left_anti")), f"{folder}/stars").union(equal)
+    links = stored(_linked(sources, stars), f"{folder}/stars").union(equal)
 
     found = components(links)
     placed = members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.select("name", "doc", F.coalesce("component", "doc").alias("component"))
     mixed = placed.groupBy("name").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    known = full.select(F.col("doc_id").alias("doc"), "n_shingles", "bins").dropDuplicates(["doc", "n_shingles", "bins"])
-    apart = placed.join(mixed.select("name"), "name").join(known, "doc")
-    pairs = apart.groupBy("name").applyInArrow(_across, "a long, b long").distinct()
+    known = full.join(copies.where("doc_id = copy_of").select("doc_id").distinct(), "doc_id", "left_semi")
+    known = known.select(F.col("doc_id").alias("doc"), "n_shingles", "bins")
+    apart = placed.join(mixed.select("name"), "name").join(known.select("doc", "n_shingles"), "doc")
+    apart = apart.groupBy(F.expr(f"pmod(name, {4 * parts})"))
+    pairs = apart.applyInArrow(_across, "a long, b long").distinct().join(known.withColumnRenamed("doc", "a"), "a")
+    others = known.select(F.col("doc").alias("b"), F.col("n_shingles").alias("others"), F.col("bins").alias("other"))
+    pairs = pairs.join(others, "b").mapInArrow(_possible, "a long, b long").distinct()
     more = stored(_linked(sources, stored(pairs, f"{folder}/pairs")), f"{folder}/links")
     final = components(links.union(more)) if more.take(1) else found
     result = sets.select("doc_id", "n_shingles").join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -6,10 +6,24 @@ long results to digests, so that runs can be compared row by row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewlens.llm import decontamination, line_dedup, near_duplicates
+from renewlens.llm import (
+    chat,
+    decontamination,
+    encoding,
+    language,
+    line_dedup,
+    near_duplicates,
+    neighbours,
+    quality,
+    token_counts,
+    token_files,
+)
+from renewlens.llm.texts import shared_folder
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,6 +31,74 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def word_tokenizer_file() -> str:
+    """The word-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations and digest what a reader gets back from the formatted texts."""
+    found = chat.format_conversations(turns)
+    read_back = chat.parse(F.col("formatted"))
+    whole = F.array_join(F.transform(read_back, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    masked = F.transform("loss_spans", lambda s: chat.unescape(F.substring(F.col("formatted"), s["start"], s["length"])))
+    found = found.withColumn("masked", F.array_join(masked, ""))
+    return found.select(
+        "conv_id",
+        F.size(read_back).cast("long").alias("n_turns"),
+        F.sha2(whole, 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "intact",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest vectors of every twentieth one."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of each document, as the whole document is encoded."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_counts.section_token_counts(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language.train_languages(docs.where(~held_out))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of each document, learned from four fifths of the labelled ones."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality.train_quality(docs.where(~held_out), read(spark, tables_dir, "labels"))
+    found = quality.score_quality(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the decoded text."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = encoding.encode_documents(docs, word_tokenizer_file(), decode=True)
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents to token files, read them back and list what they hold."""
+    folder = shared_folder(spark)
+    token_files.write_token_files(read(spark, tables_dir, "documents"), folder, word_tokenizer_file())
+    found = token_files.read_token_files(spark, folder)
+    return found.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat benchmark phrases, and of which items."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")

@@ -126,22 +126,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, equal for equal bytes wherever they stand."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTES) -> np.ndarray:
+    """A 64-bit hash of each span, equal for equal bytes wherever they stand.
+
+    ``values`` has a random number for each value in ``data``.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
     power, inverse = _powers(max(16, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * power[: len(data)], out=total[1:])
+    np.cumsum(values[data] * power[: len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts])
 
 
-def hash_word(word: bytes) -> int:
-    """The hash that ``hash_spans`` gives this word."""
-    data = np.frombuffer(word, np.uint8)
-    return int(hash_spans(data, np.array([0]), np.array([len(data)]))[0])
-
-
 def shared_folder(spark: SparkSession) -> str:
     """A new folder under the one that ``spark.checkpoint.dir`` names, which all tasks see.
 
