@@ -25,7 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from renewlens.llm.components import components
-from renewlens.llm.texts import ROW_BITS, SPACE, Block, blocks, hash_spans, map_texts, mix, shared_folder, stored, word_spans
+from renewlens.llm.texts import (
+    ROW_BITS,
+    SPACE,
+    Block,
+    blocks,
+    hash_spans,
+    map_texts,
+    mix,
+    shared_folder,
+    stored,
+    word_spans,
+)
+from renewlens.operators.joins import broadcast_if_small
 
 WORDS = 5
 """Words in a shingle."""
@@ -205,43 +217,58 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                     good = 100 * shared >= 80 * (sizes + others - shared)
                     yield left.rows.select(["a", "b"]).filter(pa.array(good & (shared > 0)))
 
-    texts = docs.select("doc_id", "text")
     asked = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    texts = stored(texts.join(asked, "doc_id"), shared_folder(docs.sparkSession))
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(asked), "doc_id")
+    texts = stored(texts, shared_folder(docs.sparkSession))
     joined = pairs.join(texts.withColumnRenamed("doc_id", "a"), "a")
     joined = joined.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
     return joined.select("a", "b", "text", "other").mapInArrow(verify, "a long, b long")
 
 
+def _possible(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs that sizes and histograms don't rule out."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, BINS) for x in ("bins", "other"))
+            most = np.asarray(batch.column("n_shingles")) + np.asarray(batch.column("others"))
+            apart = np.abs(one.astype(np.int16) - two).sum(1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(9 * apart <= most))
+
+    other = known.select(F.col("doc").alias("b"), F.col("n_shingles").alias("others"), F.col("bins").alias("other"))
+    joined = pairs.join(known.withColumnRenamed("doc", "a"), "a").join(other, "b")
+    return joined.mapInArrow(keep, "a long, b long").distinct()
+
+
 def _across(table: pa.Table) -> pa.Table:
-    """Pairs within groups that lie in different components and are close enough in size."""
-    name, ids, of, sizes = (np.asarray(table.column(x).combine_chunks()) for x in ("name", "doc", "component", "n_shingles"))
+    """Pairs within groups that lie in different components and can still be similar.
+
+    Neither sizes nor histograms can differ by more than the sets do.
+    """
+    name, of, sizes = (np.asarray(table.column(x).combine_chunks()) for x in ("name", "component", "n_shingles"))
+    bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint8).reshape(-1, BINS)
+    docs, row, doc = np.unique(np.asarray(table.column("doc").combine_chunks()), return_index=True, return_inverse=True)
     order = np.argsort(name, kind="stable")
-    name, ids, of, sizes = name[order], ids[order], of[order], sizes[order]
+    name = name[order]
     after = np.searchsorted(name, name, side="right") - np.arange(len(name)) - 1
-    total, found, start = np.cumsum(after), [np.zeros((0, 2), np.int64)], 0
+    total, found, start = np.cumsum(after), [], 0
     while start < len(name):
         end = max(start + 1, int(np.searchsorted(total, total[start] - after[start] + _PASS, side="right")))
         count = after[start:end]
         one = np.repeat(np.arange(start, end), count)
-        two = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count)
+        two = order[one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count)]
+        one = order[one]
         good = (of[one] != of[two]) & (9 * np.abs(sizes[one] - sizes[two]) <= sizes[one] + sizes[two])
-        one, two = ids[one[good]], ids[two[good]]
-        found.append(np.unique(np.stack([np.minimum(one, two), np.maximum(one, two)], 1), axis=0))
+        one, two = doc[one[good]], doc[two[good]]
+        found.append(np.unique(np.minimum(one, two) * len(docs) + np.maximum(one, two)))
         start = end
-    pairs = np.concatenate(found)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-
-def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose histograms allow a link: they can't differ by more than the sets do."""
-    for batch in batches:
-        one, two = (
-            np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-            for x in ("bins", "other")
-        )
-        most = np.asarray(batch.column("n_shingles")) + np.asarray(batch.column("others"))
-        yield batch.select(["a", "b"]).filter(pa.array(9 * np.abs(one - two).sum(1, dtype=np.int64) <= most))
+    one, two = np.divmod(np.unique(np.concatenate(found)), len(docs))
+    good = np.zeros(len(one), bool)
+    for start in range(0, len(one), 1 << 15):
+        a, b = row[one[start : start + (1 << 15)]], row[two[start : start + (1 << 15)]]
+        apart = np.abs(bins[a].astype(np.int16) - bins[b]).sum(1, dtype=np.int64)
+        good[start : start + len(a)] = 9 * apart <= sizes[a] + sizes[b]
+    return pa.table({"a": docs[one[good]], "b": docs[two[good]]})
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -275,19 +302,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     stars = members.join(hubs, "name").where("doc != hub").groupBy("doc", "hub").agg(F.sum("weight").alias("weight"))
     stars = stars.groupBy(F.col("doc").alias("a")).agg(F.expr("max_by(hub, struct(weight, -hub))").alias("b"))
     equal = copies.where("doc_id != copy_of").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
-    links = stored(_linked(sources, stars), f"{folder}/stars").union(equal)
+    known = full.join(copies.where("doc_id = copy_of").select("doc_id").distinct(), "doc_id", "left_semi")
+    known = known.select(F.col("doc_id").alias("doc"), "n_shingles", "bins")
+    stars = _possible(stars, known)
+    links = stored(_linked(sources, stored(stars, f"{folder}/hubs")), f"{folder}/stars").union(equal)
 
     found = components(links)
     placed = members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.select("name", "doc", F.coalesce("component", "doc").alias("component"))
     mixed = placed.groupBy("name").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    known = full.join(copies.where("doc_id = copy_of").select("doc_id").distinct(), "doc_id", "left_semi")
-    known = known.select(F.col("doc_id").alias("doc"), "n_shingles", "bins")
-    apart = placed.join(mixed.select("name"), "name").join(known.select("doc", "n_shingles"), "doc")
-    apart = apart.groupBy(F.expr(f"pmod(name, {4 * parts})"))
-    pairs = apart.applyInArrow(_across, "a long, b long").distinct().join(known.withColumnRenamed("doc", "a"), "a")
-    others = known.select(F.col("doc").alias("b"), F.col("n_shingles").alias("others"), F.col("bins").alias("other"))
-    pairs = pairs.join(others, "b").mapInArrow(_possible, "a long, b long").distinct()
+    apart = placed.join(mixed.select("name"), "name").join(known, "doc").groupBy(F.expr(f"pmod(name, {4 * parts})"))
+    pairs = apart.applyInArrow(_across, "a long, b long").distinct()
     more = stored(_linked(sources, stored(pairs, f"{folder}/pairs")), f"{folder}/links")
     final = components(links.union(more)) if more.take(1) else found
     result = sets.select("doc_id", "n_shingles").join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
