@@ -34,7 +34,7 @@ END_ID = 1
 """Closes each document."""
 
 SAMPLE_DOCS = 1000
-SAMPLE_BYTES = 4096
+SAMPLE_CHARS = 4096
 DICTIONARY_BYTES = 64 << 10
 
 _INDEX = "doc_id long, part int, file string, offset long, length long, before long, n_tokens long"
@@ -42,8 +42,9 @@ _INDEX = "doc_id long, part int, file string, offset long, length long, before l
 
 def _train(docs: DataFrame, tokenizer_file: str) -> bytes:
     """A dictionary from the ids that ``SAMPLE_DOCS`` documents, picked by hash, begin with."""
-    picked = docs.where("text != ''").orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS)
-    texts = [r[0] for r in picked.select(F.substring("text", 1, SAMPLE_BYTES)).collect()]
+    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
+    picked = docs.join(F.broadcast(ids), "doc_id").where("text != ''").select(F.substring("text", 1, SAMPLE_CHARS))
+    texts = [r[0] for r in picked.limit(SAMPLE_DOCS).collect()]
     found = tokenizer(tokenizer_file).encode(texts)
     samples = [found.ids[a:b].astype("<u4").tobytes() for a, b in zip(found.starts, found.starts[1:], strict=False)]
     try:
