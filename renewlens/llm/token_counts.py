@@ -40,7 +40,7 @@ def allocate(ends: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarra
     sections. A crossing token goes to the section that holds most of its bytes, to the first
     of several that hold as many.
     """
-    starts = np.concatenate([[0], ends[:-1]])
+    starts = np.concatenate([[0], ends])[: len(ends)]
     first = np.searchsorted(edges, starts, side="right")
     last = np.searchsorted(edges, ends, side="left")
     for i in np.flatnonzero(first != last):
