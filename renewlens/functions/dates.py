@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from renewlens.functions.text import WHITE_SPACE
+
 from renewlens.functions.text import _col
 
 _MDY = r"^(\d{1,2}/\d{1,2}/\d{4})"
@@ -20,7 +22,7 @@ _MDYY = r"^(\d{1,2})/(\d{1,2})/(\d{2})(?!\d)"
 
 
 def _prefix(c: str | Column, pattern: str, group: int = 1) -> Column:
-    p = F.regexp_extract(F.trim(_col(c)), pattern, group)
+    p = F.regexp_extract(F.trim(_col(c), F.lit(WHITE_SPACE)), pattern, group)
     return F.when(p != "", p)
 
 
@@ -39,7 +41,7 @@ def parse_mdyy(c: str | Column) -> Column:
 
     A year of any other width is invalid and gives null.
     """
-    text = F.trim(_col(c))
+    text = F.trim(_col(c), F.lit(WHITE_SPACE))
     m = F.regexp_extract(text, _MDYY, 1)
     d = F.regexp_extract(text, _MDYY, 2)
     yy = F.regexp_extract(text, _MDYY, 3)

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\r\f\v"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -14,13 +16,13 @@ def _col(c: str | Column) -> Column:
 
 def clean_text(c: str | Column) -> Column:
     """Trim surrounding white space; empty text becomes null. Case and inner text are kept."""
-    t = F.trim(_col(c))
+    t = F.trim(_col(c), F.lit(WHITE_SPACE))
     return F.when(t != "", t)
 
 
 def is_digit_id(c: str | Column) -> Column:
     """True when the id is one or more ASCII digits only; false (never null) otherwise."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"\A[0-9]+\z"), F.lit(False))
 
 
 def not_in_keep_null(c: str | Column, values: Iterable[str]) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.functions import clean_text, parse_mdy
+from renewlens.functions.text import WHITE_SPACE
 
 AUDIT_COLUMNS = ["rows", "distinct_keys", "repeated_key_rows", "missing_key_rows"]
 
@@ -63,7 +64,7 @@ def duplicate_term_pairs(normalized: DataFrame) -> DataFrame:
 
 def id_class(raw_id: Column) -> Column:
     """Shape of a raw member id: null, blank, padded, digits (nine), short_digits or other."""
-    t = F.trim(raw_id)
+    t = F.trim(raw_id, F.lit(WHITE_SPACE))
     digits = raw_id.rlike(r"^[0-9]+$")
     return (
         F.when(raw_id.isNull(), "null")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
+from table_checks import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
 
 from renewlens.plans import profile as P
 from renewlens.plans import profile_sql as Q

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
+from table_checks import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
 from pyspark.sql import functions as F
 
 from renewlens.plans import seasonality as S

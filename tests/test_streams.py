@@ -12,7 +12,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, spark_rows, tables_dir
+from table_checks import assert_same_rows, spark_rows, tables_dir
 from pyspark.sql import functions as F
 
 from renewlens.operators.terms import clean_history
