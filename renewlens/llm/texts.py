@@ -11,7 +11,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -108,15 +107,15 @@ def word_spans(block: Block, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, np.diff(np.searchsorted(starts, block.starts))
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << bits
-    out = []
-    for base in (_BASE, _INVERSE):
-        table = np.full(size, base, np.uint64)
-        table[0] = 1
-        out.append(np.multiply.accumulate(table))
-    return out[0], out[1]
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base`` in 64 bits."""
+    table = np.full(count, base & (1 << 64) - 1, np.uint64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
+
+
+_STEP_BITS = 12
+_LOW, _LOW_INVERSE = (_powers(int(x), 1 << _STEP_BITS) for x in (_BASE, _INVERSE))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -133,10 +132,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: n
     """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    power, inverse = _powers(max(16, int(len(data)).bit_length()))
+    steps = (len(data) >> _STEP_BITS) + 1
+    high, high_inverse = (_powers(pow(int(x), 1 << _STEP_BITS, 1 << 64), steps) for x in (_BASE, _INVERSE))
+    weighted = values[data]
+    weighted *= np.multiply.outer(high, _LOW).ravel()[: len(data)]
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * power[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    np.cumsum(weighted, out=total[1:])
+    inverse = high_inverse[starts >> _STEP_BITS] * _LOW_INVERSE[starts & (1 << _STEP_BITS) - 1]
+    return mix((total[ends] - total[starts]) * inverse)
 
 
 def shared_folder(spark: SparkSession) -> str:
