@@ -25,6 +25,9 @@ FEATURES = 2048
 PER_LANGUAGE = 1500
 """Labelled documents that training takes of each language."""
 
+BLOCK_BYTES = 1 << 19
+"""Text that one step reads. Its vectors take several times that."""
+
 UNKNOWN = "und"
 
 FAMILIES = {
@@ -101,7 +104,8 @@ def train_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Langua
     """Fit the machines on up to ``per_language`` labelled documents of each ``lang``."""
     family = {code: name for name, codes in FAMILIES.items() for code in codes}
     sample = labelled_sample(docs.select("doc_id", "text", "lang"), "lang", per_language)
-    vectors = map_texts(sample, lambda: lambda b: [pa.array(list(trigrams(b)), pa.list_(pa.float32()))], [StructField("values", ArrayType(FloatType()))])
+    fields = [StructField("values", ArrayType(FloatType()))]
+    vectors = map_texts(sample, lambda: lambda b: [pa.array(list(trigrams(b)), pa.list_(pa.float32()))], fields, block_bytes=BLOCK_BYTES)
     vectors = stored(vectors.select("lang", "values"), shared_folder(docs.sparkSession))
     codes = sorted(r[0] for r in vectors.select("lang").distinct().collect())
     groups: dict[str, list[str]] = {}
@@ -139,4 +143,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     lettered = docs.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
-    return map_texts(lettered, lambda: compute, fields, keep_text=True).drop("has_letter")
+    return map_texts(lettered, lambda: compute, fields, keep_text=True, block_bytes=BLOCK_BYTES).drop("has_letter")
