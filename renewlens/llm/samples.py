@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, label: str, most: int) -> DataFrame:
-    """Up to ``most`` documents of each ``label`` value, picked by a hash of the id and text.
+    """Up to ``most`` documents of each ``label`` value, those of smallest hashed id.
 
-    Rows without label, id or text are left out. Ranking ``most`` rows within each value
-    happens before rows are shuffled, so a value that most rows share is no burden.
+    Rows without label, id or text are left out. A count of each value first tells below
+    which hash its sample must lie, so few more than that are ranked, however many rows share
+    a value. If most texts of a value are null, its sample may be smaller.
     """
-    whole = docs.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    named = docs.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    sizes = named.groupBy(F.col(label).alias("value")).agg(F.count("*").alias("size"))
+    whole = named.where(F.col("text").isNotNull())
+    keys = whole.select("doc_id", label, F.xxhash64("doc_id").alias("pick")).join(F.broadcast(sizes), F.col(label) == F.col("value"))
+    keys = keys.where((F.col("pick") / 2.0**64 + 0.5) * F.col("size") <= 2 * most + 50)
     order = Window.partitionBy(label).orderBy("pick", "doc_id")
-    keys = whole.select("doc_id", label, F.xxhash64("doc_id").alias("pick"))
     keys = keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
     return whole.select("doc_id", "text", label).join(F.broadcast(keys.select("doc_id").distinct()), "doc_id")
