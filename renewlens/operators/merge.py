@@ -1,91 +1,34 @@
-"""Incremental upkeep of stored tables: term batches merged in, member profiles upserted.
-
-Stored tables are Parquet folders of versions (``version=N`` partitions, appended, never
-rewritten in place). A merge reads the newest version, writes the next one in a single Spark
-job, and the new version becomes visible when that job commits, so a failed merge leaves no
-partial effect and a re-run starts again from the last committed version.
-"""
+"""Incremental upkeep of stored tables: term batches merged in, member profiles upserted."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.operators.terms import TERM_KEY, normalize_history
 
-VERSION = "version"
-
-# A batch of at most this many distinct terms is broadcast to the stored table's tasks, so
-# the stored table is read once and never shuffled; a larger batch merges by shuffle.
-MAX_BROADCAST_BATCH_TERMS = 2_000_000
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def newest_version(spark: SparkSession, table_dir: str) -> tuple[int | None, DataFrame | None]:
-    """Number and rows of the newest committed version, or ``(None, None)``."""
-    if not path_exists(spark, table_dir):
-        return None, None
-    versions = spark.read.parquet(table_dir)
-    n = versions.agg(F.max(VERSION)).collect()[0][0]
-    if n is None:
-        return None, None
-    return int(n), versions.filter(F.col(VERSION) == F.lit(n)).drop(VERSION)
-
-
-def write_version(df: DataFrame, table_dir: str, version: int) -> None:
-    """Append ``df`` as version ``version``; a version already committed is left as it is."""
-    if path_exists(df.sparkSession, f"{table_dir}/{VERSION}={version}"):
-        return
-    df.withColumn(VERSION, F.lit(version).cast("long")).write.mode("append").partitionBy(VERSION).parquet(
-        table_dir
-    )
-
-
-def _same_key(left: str, right: str) -> Column:
-    """Term keys of two aliased frames equal, nulls equal to nulls."""
-    cond = None
-    for c in TERM_KEY:
-        e = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = e if cond is None else cond & e
-    return cond
-
 
 def merge_term_batch(stored: DataFrame, batch_clean: DataFrame) -> DataFrame:
     """Stored normalized terms with one cleaned export batch merged in.
 
-    The batch is normalized (gift relabel, one row per term key, lowest export row). A batch
-    term whose key is stored adds nothing but may lower the stored ``row_id``; other batch
-    terms are appended. Keys match with nulls equal to nulls. Merging the same batch twice
-    gives the same table.
+    A term keeps the lowest export row of all its copies, so batches may come in any order
+    and more than once. Keys match with nulls equal to nulls.
+    """
+    both = stored.select("row_id", *TERM_KEY).unionByName(normalize_history(batch_clean))
+    return both.groupBy(*TERM_KEY).agg(F.min("row_id").alias("row_id")).select("row_id", *TERM_KEY)
+
 
-    A small batch (checked by count) is broadcast: the stored table is scanned once and not
-    shuffled. A larger batch falls back to a union and one aggregate on the term key.
+def batch_fingerprints(clean: DataFrame) -> dict[str, str]:
+    """Row count and order-independent hash of each export date's rows (a short list).
+
+    Rows without an export date are a batch of their own, named ``undated``.
     """
-    batch = normalize_history(batch_clean).select(F.col("row_id").alias("batch_row"), *TERM_KEY)
-    n = batch.limit(MAX_BROADCAST_BATCH_TERMS + 1).count()
-    if n > MAX_BROADCAST_BATCH_TERMS:
-        return (
-            stored.select("row_id", *TERM_KEY)
-            .unionByName(batch.withColumnRenamed("batch_row", "row_id"))
-            .groupBy(*TERM_KEY)
-            .agg(F.min("row_id").alias("row_id"))
-            .select("row_id", *TERM_KEY)
-        )
-    s, b = stored.alias("s"), F.broadcast(batch).alias("b")
-    kept = s.join(b, _same_key("s", "b"), "left").select(
-        F.least(F.col("s.row_id"), F.col("b.batch_row")).alias("row_id"),
-        *[F.col(f"s.{c}") for c in TERM_KEY],
-    )
-    seen = s.join(b, _same_key("s", "b"), "inner").select(*[F.col(f"b.{c}") for c in TERM_KEY])
-    added = batch.alias("n").join(seen.alias("m"), _same_key("n", "m"), "left_anti")
-    return kept.unionByName(added.select(F.col("batch_row").alias("row_id"), *TERM_KEY))
+    day = F.coalesce(F.to_date("exported_at").cast("string"), F.lit("undated"))
+    terms = F.xxhash64("export_row", "gift_reference", *TERM_KEY).cast("decimal(38,0)")
+    rows = clean.groupBy(day.alias("day")).agg(F.count("*").alias("n"), F.sum(terms).alias("h"))
+    return {r["day"]: f"{r['n']}:{r['h']}" for r in rows.collect()}
 
 
 def member_fingerprints(parts: Mapping[str, DataFrame]) -> DataFrame:
@@ -119,14 +62,3 @@ def changed_members(before: DataFrame, after: DataFrame) -> DataFrame:
     joined = b.join(a, F.col("b.member_id").eqNullSafe(F.col("a.member_id")), "full_outer")
     differs = ~F.col("b.fingerprint").eqNullSafe(F.col("a.fingerprint"))
     return joined.filter(differs).select(F.coalesce(F.col("b.member_id"), F.col("a.member_id")).alias("member_id"))
-
-
-def upsert_members(stored: DataFrame, fresh: DataFrame, changed: DataFrame) -> DataFrame:
-    """Stored rows of unchanged members, plus the fresh rows of changed members.
-
-    Changed members no longer produced have no fresh rows and so disappear.
-    """
-    c = changed.select("member_id").distinct()
-    keep = stored.join(c, "member_id", "left_anti")
-    replace = fresh.join(c, "member_id", "left_semi")
-    return keep.unionByName(replace.select(*stored.columns))

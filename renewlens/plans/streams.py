@@ -24,6 +24,7 @@ from renewlens.operators.terms import clean_history, normalize_history
 from renewlens.plans.history import run_date
 from renewlens.session import checkpoint_root
 from renewlens.sources import read_table
+from renewlens.sources import versions as V
 from renewlens.sources.readers import table_path
 from renewlens.streaming import exports as S
 
@@ -82,29 +83,28 @@ def donation_stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.latest_version(spark, out)
 
 
-def export_batch_dates(clean: DataFrame) -> list[dt.date]:
-    """Calendar dates of ``exported_at``: one export batch each (a short list)."""
-    day = F.to_date("exported_at")
-    return sorted(r[0] for r in clean.select(day).distinct().collect() if r[0] is not None)
-
-
 def run_history_batch_merge(spark: SparkSession, clean: DataFrame, state_dir: str) -> DataFrame:
     """Merge the export's batches, in date order, into the stored normalized terms.
 
-    Version ``k`` of ``state_dir`` holds the table after the ``k``-th batch date. A re-run
-    skips batches already merged and continues after the last committed version; merging a
-    committed batch again would give the same table.
+    The stored table remembers each merged export date with a fingerprint of its rows. A date
+    that is new, came late or has other rows than before is merged; the rest is skipped. Terms
+    lie in buckets by member, and a merge reads and rewrites only the buckets of its members.
     """
-    dates = export_batch_dates(clean)
-    done, stored = M.newest_version(spark, state_dir)
-    for k, day in enumerate(dates, start=1):
-        if done is not None and k <= done:
+    version = V.newest(spark, state_dir)
+    for day, mark in sorted(M.batch_fingerprints(clean).items()):
+        merged = version.notes if version else {}
+        if merged.get(day) == mark:
             continue
-        batch = clean.filter(F.to_date("exported_at") == F.lit(day))
-        merged = normalize_history(batch) if stored is None else M.merge_term_batch(stored, batch)
-        M.write_version(merged, state_dir, k)
-        done, stored = M.newest_version(spark, state_dir)
-    return stored
+        on_day = F.to_date("exported_at").eqNullSafe(F.lit(None if day == "undated" else day).cast("date"))
+        batch = clean.filter(on_day)
+        if version is None:
+            version = V.commit(normalize_history(batch), state_dir, 1, key="member_id", notes={day: mark})
+            continue
+        touched = V.buckets_of(batch, "member_id")
+        terms = M.merge_term_batch(V.read(spark, state_dir, version, touched), batch)
+        keep = {b: f for b, f in version.folders.items() if b not in touched}
+        version = V.commit(terms, state_dir, version.number + 1, keep, "member_id", {**merged, day: mark})
+    return V.read(spark, state_dir, version) if version else normalize_history(clean)
 
 
 def history_batch_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,42 +136,41 @@ def run_member_profile_upsert(
 ) -> DataFrame:
     """Bring the stored profile in ``state_dir`` up to date with ``tables``; return it.
 
-    Members whose per-member inputs changed (by fingerprint) are replaced with freshly
-    computed rows, members no longer produced are removed, the rest are kept as stored.
-    The fingerprints of version ``k`` are written after it; if they are missing (a run
-    stopped in between), the profile is rebuilt from the fresh rows.
-    With no change, nothing is written and the stored table is returned.
+    Profiles are assembled only for members whose per-member inputs changed (by fingerprint).
+    They replace the stored ones, members no longer produced are removed, and only the buckets
+    of changed members are rewritten. Fingerprints are committed after the profile of the same
+    version; if they are missing (a run stopped in between), the profile is built anew. With no
+    change, nothing is written.
     """
     parts = profile_parts(tables, run_date(as_of))
-    fresh = P.member_profile(
-        parts["addresses"],
-        parts["donations"],
-        parts["scholarships"],
-        parts["participation"],
-        parts["households"],
-        parts["terms"],
-    )
-    fingerprints = M.member_fingerprints(parts)
+    fingerprints = M.member_fingerprints(parts).filter(F.col("member_id").isNotNull())
     profile_dir, fp_dir = os.path.join(state_dir, "profile"), os.path.join(state_dir, "fingerprints")
-    version, stored = M.newest_version(spark, profile_dir)
-    if stored is None:
-        M.write_version(fresh, profile_dir, 1)
-        M.write_version(fingerprints, fp_dir, 1)
-        return M.newest_version(spark, profile_dir)[1]
-    if not M.path_exists(spark, f"{fp_dir}/{M.VERSION}={version}"):
-        M.write_version(fresh, profile_dir, version + 1)
-        M.write_version(fingerprints, fp_dir, version + 1)
-        return M.newest_version(spark, profile_dir)[1]
-    stored_fp = spark.read.parquet(fp_dir).filter(F.col(M.VERSION) == F.lit(version)).drop(M.VERSION)
-    changed = M.changed_members(stored_fp, fingerprints).persist()
+    version, marks = V.newest(spark, profile_dir), V.newest(spark, fp_dir)
+    if version is None or marks is None or marks.number != version.number:
+        number = version.number + 1 if version else 1
+        version = V.commit(P.member_profile(**parts), profile_dir, number, key="member_id")
+        V.commit(fingerprints, fp_dir, number, key="member_id")
+        return V.read(spark, profile_dir, version)
+    fingerprints = fingerprints.persist()
+    changed = M.changed_members(V.read(spark, fp_dir, marks), fingerprints).persist()
     try:
-        if changed.isEmpty():
-            return stored
-        M.write_version(M.upsert_members(stored, fresh, changed), profile_dir, version + 1)
-        M.write_version(fingerprints, fp_dir, version + 1)
+        touched = V.buckets_of(changed, "member_id")
+        if not touched:
+            return V.read(spark, profile_dir, version)
+
+        def rewrite(table_dir: str, old: V.Version, fresh: DataFrame) -> V.Version:
+            same = V.read(spark, table_dir, old, touched).join(changed, "member_id", "left_anti")
+            keep = {b: f for b, f in old.folders.items() if b not in touched}
+            rows = same.unionByName(fresh.select(*same.columns))
+            return V.commit(rows, table_dir, old.number + 1, keep, "member_id")
+
+        fresh = {name: part.join(changed, "member_id", "left_semi") for name, part in parts.items()}
+        version = rewrite(profile_dir, version, P.member_profile(**fresh))
+        rewrite(fp_dir, marks, fingerprints.join(changed, "member_id", "left_semi"))
     finally:
         changed.unpersist()
-    return M.newest_version(spark, profile_dir)[1]
+        fingerprints.unpersist()
+    return V.read(spark, profile_dir, version)
 
 
 def member_profile_upsert_tables(

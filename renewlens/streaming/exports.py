@@ -15,8 +15,7 @@ committed batch.
   (state holds the ids seen, in the state store) and keeps per-member totals as a streaming
   aggregate; each batch publishes the full table of totals.
 
-Published tables are versioned by batch id (``batch_id=N`` folders, appended, never
-rewritten); readers take the newest version.
+Published tables have a version for each batch id; readers take the newest committed one.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from renewlens.operators import rates
@@ -39,10 +37,9 @@ from renewlens.operators.terms import (
     normalize_history,
     sequence_terms,
 )
+from renewlens.sources import versions as V
 from renewlens.sources.schemas import TABLES
 
-BATCH = "batch_id"
-
 
 def read_export_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -68,34 +65,10 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _write_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Append ``df`` as version ``batch_id`` of a table, unless that version is committed.
-
-    A version becomes visible when the Spark job that writes it commits, so an existing
-    ``batch_id=N`` folder means the batch was already published.
-    """
-    if _path_exists(df.sparkSession, os.path.join(table_dir, f"{BATCH}={batch_id}")):
-        return
-    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(
-        table_dir
-    )
-
-
 def latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest published version of a versioned table, or ``None`` before the first."""
-    if not _path_exists(spark, table_dir):
-        return None
-    versions = spark.read.parquet(table_dir)
-    newest = versions.agg(F.max(BATCH)).collect()[0][0]
-    if newest is None:
-        return None
-    return versions.filter(F.col(BATCH) == F.lit(newest)).drop(BATCH)
+    """The newest published version of a table, or ``None`` before the first."""
+    version = V.newest(spark, table_dir)
+    return V.read(spark, table_dir, version) if version else None
 
 
 def _run(query: StreamingQuery, timeout_s: float | None) -> StreamingQuery:
@@ -157,9 +130,9 @@ def start_report_refresh(
     report_dir = os.path.join(out_dir, "report")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_version(batch, received_dir, batch_id)
-        received = spark.read.parquet(received_dir).drop(BATCH)
-        _write_version(report_from_rows(received, as_of), report_dir, batch_id)
+        before = V.newest(spark, received_dir)
+        received = V.commit(batch, received_dir, batch_id, before.folders if before else None)
+        V.commit(report_from_rows(V.read(spark, received_dir, received), as_of), report_dir, batch_id)
 
     typed = clean_history(read_export_stream(spark, source, "membership_history", files_per_batch))
     writer = typed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
@@ -188,7 +161,7 @@ def start_donation_totals(
     totals = gift_totals(gifts)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_version(batch, out_dir, batch_id)
+        V.commit(batch, out_dir, batch_id)
 
     writer = (
         totals.writeStream.outputMode("complete")
