@@ -6,7 +6,7 @@ rows per key value first (a partial aggregate), then summarise those counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +89,7 @@ def id_quality_report(raw_history: DataFrame) -> DataFrame:
 HISTORY_DATE_COLUMNS = ["joined_on", "renewed_on", "current_expires_on", "expires_on"]
 
 
-def date_parse_audit(raw_history: DataFrame, columns: Sequence[str] = HISTORY_DATE_COLUMNS) -> DataFrame:
+def date_parse_audit(raw_history: DataFrame, columns: Sequence[str] = HISTORY_DATE_COLUMNS, parse: Callable[[str], Column] = parse_mdy) -> DataFrame:
     """Per raw date column: missing text, unreadable text, parsed dates and non-month-ends.
 
     One global aggregate computes every count; the single result row is then unpivoted.
@@ -97,7 +97,7 @@ def date_parse_audit(raw_history: DataFrame, columns: Sequence[str] = HISTORY_DA
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         text = clean_text(c)
-        d = parse_mdy(c)
+        d = parse(c)
         aggs += [
             F.count_if(text.isNull()).alias(f"{c}__null"),
             F.count_if(text.isNotNull() & d.isNull()).alias(f"{c}__unparsed"),

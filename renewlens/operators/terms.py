@@ -25,6 +25,7 @@ from renewlens.functions import (
     is_digit_id,
     last_day_of_prior_month,
     not_in_keep_null,
+    parse_dmy,
     parse_mdy,
 )
 from renewlens.operators.sequencing import NEXT, POS, SIZE, HotKeys, sequence_within_groups
@@ -65,24 +66,27 @@ OPEN_TERM_GRACE_DAYS = 30
 GIFT_CATEGORY = "CEAP"
 
 
-def clean_history(raw: DataFrame) -> DataFrame:
+def clean_history(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Typed terms from the raw export: trimmed text (empty is null) and parsed dates.
 
-    One row per export row; repeated rows are kept.
+    One row per export row; repeated rows are kept. Dates are month-first unless ``day_first``
+    is set. An export with fewer columns gives fewer; the readers check which must be there.
     """
-    return raw.select(
-        F.col("export_row").cast("long").alias("export_row"),
-        clean_text("member_id").alias("member_id"),
-        parse_mdy("joined_on").alias("joined_date"),
-        parse_mdy("renewed_on").alias("renewal_date"),
-        parse_mdy("current_expires_on").alias("curr_expiration_date"),
-        parse_mdy("expires_on").alias("expiration_date"),
-        clean_text("current_category").alias("curr_member_category"),
-        clean_text("history_category").alias("member_category"),
-        clean_text("gift_reference").alias("gift_reference"),
-        clean_text("gift_recipient").alias("gift_recipient"),
-        F.col("exported_at").cast("timestamp").alias("exported_at"),
-    )
+    date = parse_dmy if day_first else parse_mdy
+    typed = {
+        "export_row": F.col("export_row").try_cast("long").alias("export_row"),
+        "member_id": clean_text("member_id").alias("member_id"),
+        "joined_on": date("joined_on").alias("joined_date"),
+        "renewed_on": date("renewed_on").alias("renewal_date"),
+        "current_expires_on": date("current_expires_on").alias("curr_expiration_date"),
+        "expires_on": date("expires_on").alias("expiration_date"),
+        "current_category": clean_text("current_category").alias("curr_member_category"),
+        "history_category": clean_text("history_category").alias("member_category"),
+        "gift_reference": clean_text("gift_reference").alias("gift_reference"),
+        "gift_recipient": clean_text("gift_recipient").alias("gift_recipient"),
+        "exported_at": F.col("exported_at").try_cast("timestamp").alias("exported_at"),
+    }
+    return raw.select(*[typed[c] for c in typed if c in raw.columns])
 
 
 def relabel_gifts(clean: DataFrame) -> DataFrame:
@@ -120,19 +124,25 @@ def sequence_terms(
     as_of: dt.date,
     rules: str = "report",
     hot: HotKeys | None = None,
+    next_category: bool = False,
 ) -> DataFrame:
     """Order each member's terms and add the sequence columns under ``rules``.
 
     Columns added: ``next_renewal``, ``renewal_timing`` (days, next purchase minus this
     expiry), ``renewed``, ``membership_year`` (1-based position), ``term_count`` and
     ``future_expir``. Null member ids form one group. Order is expiry ascending with nulls
-    last, then ``row_id``.
+    last, then ``row_id``. ``next_category`` adds the following term's category under that name.
     """
-    seq = sequence_within_groups(
-        terms, "member_id", "expiration_date", "row_id", "renewal_date", hot=hot
-    )
+    carried = "renewal_date"
+    if next_category:
+        carried = "_carried"
+        terms = terms.withColumn(carried, F.struct("renewal_date", "member_category"))
+    seq = sequence_within_groups(terms, "member_id", "expiration_date", "row_id", carried, hot=hot)
     exp = F.col("expiration_date")
     nxt = F.col(NEXT)
+    if next_category:
+        seq = seq.withColumn("next_category", nxt["member_category"]).drop(carried)
+        nxt = nxt["renewal_date"]
     timing = F.datediff(nxt, exp)
     as_of_lit = F.lit(as_of)
     if rules == "report":

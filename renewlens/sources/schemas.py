@@ -1,7 +1,7 @@
 """Declared schemas of the raw exports.
 
-Reading with a declared schema keeps member ids as text (``007`` never becomes 7) and makes
-a renamed or retyped export column fail at read time instead of silently changing results.
+Reading with a declared schema keeps member ids as text (``007`` never becomes 7) and makes a
+retyped column fail at read time. The readers also refuse tables that lack a declared column.
 """
 
 from __future__ import annotations
@@ -88,8 +88,3 @@ TABLES: dict[str, T.StructType] = {
     "household_children": HOUSEHOLD_CHILDREN,
     "exhibit_calendar": EXHIBIT_CALENDAR,
 }
-
-
-def all_string(schema: T.StructType) -> T.StructType:
-    """The same column names, every one read as text (for CSV exports)."""
-    return T.StructType([T.StructField(f.name, S, True) for f in schema.fields])

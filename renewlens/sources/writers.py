@@ -29,6 +29,7 @@ def write_report_csv(report: DataFrame, out_dir: str, as_of: dt.date) -> str:
 
     Rows are sorted by category, then newest expiry first. Blank cells are written as
     empty fields. The report has one row per cohort, so a single output file is small.
+    A report that exists already is not replaced: the write fails.
     """
     path = report_csv_path(out_dir, as_of)
     ordered = report.orderBy(
@@ -39,7 +40,7 @@ def write_report_csv(report: DataFrame, out_dir: str, as_of: dt.date) -> str:
     )
     (
         printed.coalesce(1)
-        .write.mode("overwrite")
+        .write
         .option("header", True)
         .option("emptyValue", "")
         .option("nullValue", "")
@@ -49,8 +50,8 @@ def write_report_csv(report: DataFrame, out_dir: str, as_of: dt.date) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a typed table as Parquet (ids stay text, so leading zeros survive)."""
-    w = df.write.mode("overwrite")
+    """Write a typed table as Parquet to a new folder (ids stay text, so leading zeros survive)."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
