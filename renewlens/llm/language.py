@@ -103,7 +103,7 @@ class LanguageModel:
 def train_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit the machines on up to ``per_language`` labelled documents of each ``lang``."""
     family = {code: name for name, codes in FAMILIES.items() for code in codes}
-    sample = labelled_sample(docs.select("doc_id", "text", "lang"), "lang", per_language)
+    sample = labelled_sample(docs, docs, "lang", per_language)
     fields = [StructField("values", ArrayType(FloatType()))]
     vectors = map_texts(sample, lambda: lambda b: [pa.array(list(trigrams(b)), pa.list_(pa.float32()))], fields, block_bytes=BLOCK_BYTES)
     vectors = stored(vectors.select("lang", "values"), shared_folder(docs.sparkSession))

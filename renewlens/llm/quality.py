@@ -92,7 +92,7 @@ class QualityModel:
 def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> QualityModel:
     """Fit on up to ``per_label`` documents of each ``quality`` in ``labels`` (0 or 1)."""
     marks = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("mark")).dropDuplicates(["doc_id"])
-    sample = labelled_sample(docs.select("doc_id", "text").join(marks, "doc_id"), "mark", per_label)
+    sample = labelled_sample(docs, marks, "mark", per_label)
     terms = map_texts(sample, lambda: lambda b: [pa.array(list(form_terms(b)), pa.list_(pa.float32()))], [StructField("terms", ArrayType(FloatType()))])
     rows = terms.select("mark", "terms").toArrow()
     marks = np.asarray(rows.column("mark")).astype(float)
