@@ -22,12 +22,16 @@ def _with_text(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in a language that the labelled ones teach.
+    """Keep documents written in a language that the labelled ones teach, and name it in ``lang``.
 
-    A text without letters has none and goes, as does a null one. ``lang`` stays as it came.
+    A text without letters has none and goes, as does a null one. If no document is labelled,
+    all texts with letters stay, and ``lang`` as it came.
     """
-    found = language.identify_languages(docs, language.train_languages(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*(F.col(f"`{c}`") for c in docs.columns))
+    model = language.train_languages(docs)
+    if not model.members:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model, reject=True).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.col("lang_pred")).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 A document is first given a language family. Only then do machines that each tell two closely
 related languages apart vote within that family, so they can spend their weights on what
 separates near neighbours. All machines read the same vector: frequencies of byte trigrams.
+
+Votes always name a learned language. Whether a text is in any of them is a question of its
+own, answered by how likely its trigrams are in each.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField
@@ -30,6 +34,11 @@ BLOCK_BYTES = 1 << 19
 
 UNKNOWN = "und"
 
+FOREIGN = 10.0
+"""A text is in no learned language if evenly spread trigrams explain it better than each of
+them, by this much in log-likelihood. Texts in a learned language are explained far better by
+it; a text of a few letters never has that much evidence against it and passes."""
+
 FAMILIES = {
     "Germanic": ["en", "de", "nl", "sv", "da", "no", "is"],
     "Romance": ["fr", "es", "it", "pt", "ro", "ca", "gl"],
@@ -96,8 +105,22 @@ def _train(rows: DataFrame, label: str, classes: list[str]) -> Votes:
 
 @dataclass
 class LanguageModel:
+    """``likelihood`` has a column for each language: the logarithm of how much more frequent
+    each trigram is in it than if all were equally so."""
+
     families: Votes
     members: list[Votes]
+    likelihood: np.ndarray
+
+
+def _likelihood(rows: DataFrame) -> np.ndarray:
+    """See ``LanguageModel``; even frequencies are mixed in, more of them for few texts."""
+    found = rows.groupBy("lang").agg(F.count("*").alias("texts"), Summarizer.normL2(F.col("features")).alias("norm")).collect()
+    out = np.zeros((FEATURES, len(found)), np.float32)
+    for i, row in enumerate(found):
+        even = 10 + row.texts / 10
+        out[:, i] = np.log((row.norm.toArray() ** 2 * FEATURES + even) / (row.texts + even))
+    return out
 
 
 def train_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
@@ -114,15 +137,18 @@ def train_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Langua
     names = F.create_map(*(F.lit(x) for code in codes for x in (code, family.get(code, code)))) if codes else F.lit(None)
     rows = vectors.select("lang", array_to_vector("values").alias("features"))
     rows = rows.withColumn("family", names[F.col("lang")]) if codes else rows
-    return LanguageModel(_train(rows, "family", list(groups)), [_train(rows, "lang", x) for x in groups.values()])
+    members = [_train(rows, "lang", x) for x in groups.values()]
+    return LanguageModel(_train(rows, "family", list(groups)), members, _likelihood(rows))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, reject: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1), read from nothing but the whole ``text``.
 
     All columns are returned; input columns named like the new ones are replaced. A text that
     is null or has no letter gets ``und`` and score 0, as do all texts if the model has
-    learned no language. With one learned language, every other text gets that one.
+    learned no language. Every other text gets the learned language it is nearest to, unless
+    ``reject`` is set: then one that is in none of them (see ``FOREIGN``) gets ``und`` too. A
+    language much like a learned one, as Dutch is like German, can still pass for it.
     """
 
     def compute(block: Block) -> list:
@@ -130,6 +156,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         lettered = np.asarray(block.rows.column("has_letter").to_pylist(), bool)
         if not model.members:
             lettered[:] = False
+        elif reject:
+            lettered &= (vectors**2 @ model.likelihood).max(1) * np.diff(block.starts) > -FOREIGN
         names, score = np.full(len(vectors), UNKNOWN, object), np.zeros(len(vectors))
         if lettered.any():
             family, sure = model.families.decide(vectors)

@@ -191,3 +191,19 @@ def test_language_and_quality_on_held_out_texts(spark):
     scored = quality.score_quality(poor, quality.train_quality(poor.where("doc_id < 60"), marks)).collect()
     assert all(r.predicted == r.doc_id % 2 for r in scored)
     assert quality.score_quality(poor, quality.train_quality(poor.limit(0), marks)).where("score = 0.5").count() == 90
+
+
+def test_pipeline_keeps_and_names_learned_languages(spark):
+    import corpus_pipeline
+
+    # Made up: a few endings stand for each language; one text is in none, one has no label.
+    signs = {"en": "th wh ing", "de": "sch cht ung", "fr": "eau oux é"}
+    rng = np.random.default_rng(8)
+    rows = [(i, " ".join(rng.choice(signs[lang].split(), 30)), lang) for i, lang in enumerate([*signs] * 30)]
+    odd = [(500, "Это короткий текст о погоде и людях в городе.", None), (501, rows[0][1], None), (502, "12 !", "en"), (503, None, "en")]
+    texts = spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, texts, "").collect()}
+    assert kept == {i: lang for i, _, lang in rows} | {501: "en"}
+    raw = texts.withColumn("lang", corpus_pipeline.F.lit(None).cast("string"))
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, raw, "").collect()}
+    assert kept == dict.fromkeys([*range(90), 500, 501])
