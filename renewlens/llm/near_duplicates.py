@@ -8,6 +8,13 @@ which cost a key per shingle, on just its first ``e`` segments of two shingles o
 any ``e`` such segments, one differs in a single shingle if no key has matched. The few sets
 with too few such segments share keys for empty segments among themselves.
 
+Which segments get which keys follows from counts. Shingles that a sample shows to be common,
+as those of a licence or a template, are left out of the universe first: without them two sets
+differ in no more shingles than before, so all of the above holds. A segment of nothing but
+common shingles then counts as empty, and documents that just share a passage don't meet. Sets
+that are too short of other shingles also get the keys of the whole universe, where they meet
+each other. Groups that are still large are compared in blocks, by many tasks.
+
 Keys only propose pairs; every link is verified on the whole texts. Equal sets
 count once. The hub of a group is the document that shares most keys with all others, as the
 original of many edited copies does. Each document is first verified against the hub it shares
@@ -45,6 +52,18 @@ WORDS = 5
 BINS = 256
 """Bins, each a byte, of the histogram that rules pairs out before their texts are compared."""
 
+SAMPLED = 16
+"""One document in so many is read to count shingles."""
+
+COMMON = 64
+"""Documents of that sample that hold a common shingle, at least."""
+
+MOST_COMMON = 1_000_000
+"""Common shingles sent to every task. The choice of shingles changes costs, never results."""
+
+BLOCK_DOCS = 2048
+"""Documents of a large group that are compared with as many others at once."""
+
 _PLACE = np.uint64(64 - ROW_BITS)
 _WORD = np.random.default_rng(11).integers(1, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
 _PASS = 2_000_000
@@ -78,45 +97,73 @@ def size_bands(most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(tops), np.array([2 * x // 9 + 1 for x in tops])
 
 
-def segment_keys(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of a block's sets and the row of each; see the module's description."""
-    tops, segments = size_bands(int(sizes.max(initial=1)))
-    own = np.searchsorted(tops, sizes)
+def _spread(keys: np.ndarray, count: np.ndarray, band: np.ndarray) -> tuple[list, list, np.ndarray]:
+    """Join keys, their rows and which rows have too few segments to make up for empty ones.
+
+    ``count`` gives each row's number of segments, 0 for a row to leave out. The last item of
+    both lists is for the empty segments of rows with too few others.
+    """
+    row = (keys >> _PLACE).astype(np.int64)
+    keys, row = keys[count[row] > 0], row[count[row] > 0]
     value = mix(keys & np.uint64((1 << int(_PLACE)) - 1))
     total = np.concatenate([[np.uint64(0)], np.cumsum(value, dtype=np.uint64)])
-    row = (keys >> _PLACE).astype(np.int64)
     high = (keys >> np.uint64(14)) & np.uint64((1 << 40) - 1)
-    found, rows = [], []
+    first = np.cumsum(count) - count
+    at = first[row] + ((high * count[row].astype(np.uint64)) >> np.uint64(40)).astype(np.int64)
+    filled = np.bincount(at, minlength=count.sum())
+    of = np.repeat(np.arange(len(count)), count)
+    name = mix((band[of].astype(np.uint64) << np.uint64(40)) + (np.arange(len(of)) - first[of]).astype(np.uint64))
+    ends = np.cumsum(filled)
+    subset = total[ends] - total[ends - filled]
+    full, strong = filled > 0, filled > 1
+    empty = np.bincount(of[~full], minlength=len(count))
+    before = np.concatenate([[0], np.cumsum(strong)])
+    nth = before[1:] - before[first[of]]
+    spread = (strong & (nth <= empty[of]))[at]
+    short = np.bincount(of[strong], minlength=len(count)) < empty
+    bare = ~full & short[of]
+    found = [mix(subset[full] ^ name[full]), mix((subset[at] - value)[spread] ^ name[at[spread]]), mix(name[bare] + np.uint64(1))]
+    return found, [of[full], row[spread], of[bare]], short
+
+
+def segment_keys(keys: np.ndarray, sizes: np.ndarray, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys of a block's sets and the row of each; see the module's description.
+
+    ``common`` holds the hashes of common shingles in ascending order.
+    """
+    tops, segments = size_bands(int(sizes.max(initial=1)))
+    own = np.searchsorted(tops, sizes)
+    found, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    if common is not None and len(common):
+        value = keys & np.uint64((1 << int(_PLACE)) - 1)
+        rare = keys[common[np.minimum(np.searchsorted(common, value), len(common) - 1)] != value]
     for up in (0, 1):
         band = own + up
         count = np.where((sizes > 0) & ((sizes * 5 // 4 > tops[own]) | (up == 0)), segments[band], 0)
-        first = np.cumsum(count) - count
-        held = np.flatnonzero(count[row] > 0)
-        if not len(held):
-            continue
-        at = first[row[held]] + ((high[held] * count[row[held]].astype(np.uint64)) >> np.uint64(40)).astype(np.int64)
-        filled = np.bincount(at, minlength=count.sum())
-        of = np.repeat(np.arange(len(count)), count)
-        name = mix((band[of].astype(np.uint64) << np.uint64(40)) + (np.arange(len(of)) - first[of]).astype(np.uint64))
-        edge = np.flatnonzero(np.diff(at, prepend=-1))
-        last = np.append(edge[1:], len(held)) - 1
-        subset = np.zeros(len(of), np.uint64)
-        subset[at[edge]] = total[held[last] + 1] - total[held[edge]]
-        full = filled > 0
-        found.append(mix(subset[full] ^ name[full]))
-        rows.append(of[full])
-        empty = np.bincount(of[~full], minlength=len(count))
-        strong = filled > 1
-        before = np.concatenate([[0], np.cumsum(strong)])
-        nth = before[1:] - before[first[of]]
-        spread = (strong & (nth <= empty[of]))[at]
-        found.append(mix((subset[at] - value[held])[spread] ^ name[at[spread]]))
-        rows.append(row[held][spread])
-        short = np.bincount(of[strong], minlength=len(count)) < empty
-        bare = ~full & short[of]
-        found.append(mix(name[bare] + np.uint64(1)))
-        rows.append(of[bare])
-    return (np.concatenate(found), np.concatenate(rows)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        if common is not None and len(common):
+            some, of, short = _spread(rare, count, band)
+            found += some[:2]
+            rows += of[:2]
+            count = np.where(short, count, 0)
+        some, of, _ = _spread(keys, count, band)
+        found += some
+        rows += of
+    return np.concatenate(found), np.concatenate(rows)
+
+
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """Hashes of shingles that many documents of a sample hold, in ascending order."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch, "text", 2 << 20):
+                value = shingles(block)[0] & np.uint64((1 << int(_PLACE)) - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64))], ["shingle"])
+
+    sample = docs.where(F.expr(f"pmod(xxhash64(doc_id), {SAMPLED}) = 0")).select("text")
+    counts = sample.mapInArrow(read, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON)
+    found = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).select("shingle").toArrow()
+    return np.sort(np.asarray(found.column("shingle").combine_chunks())).astype(np.uint64)
 
 
 def _describe(block: Block) -> list:
@@ -134,7 +181,7 @@ def _describe(block: Block) -> list:
     return [sizes.astype(np.int64), *prints, pa.array([x.tobytes() for x in bins], pa.binary())]
 
 
-def _propose(docs: DataFrame, parts: int) -> DataFrame:
+def _propose(docs: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
     """Groups of documents that share keys (``weight`` of them), as an array ``members`` of ids.
 
     Keys are shuffled packed, thousands to a row. Of equal sets that one task reads together
@@ -163,7 +210,7 @@ def _propose(docs: DataFrame, parts: int) -> DataFrame:
                     fresh[i] = mark not in seen
                     seen.add(mark)
                 ids = np.asarray(block.rows.column("doc_id"))
-                keys, rows = segment_keys(sets[fresh[(sets >> _PLACE).astype(np.int64)]], np.where(fresh, sizes, 0))
+                keys, rows = segment_keys(sets[fresh[(sets >> _PLACE).astype(np.int64)]], np.where(fresh, sizes, 0), common)
                 held.append((keys, ids[rows]))
                 count += len(keys)
                 if count >= _PASS:
@@ -240,18 +287,33 @@ def _possible(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return joined.mapInArrow(keep, "a long, b long").distinct()
 
 
-def _across(table: pa.Table) -> pa.Table:
+def _in_blocks(placed: DataFrame) -> DataFrame:
+    """Cut groups of over ``BLOCK_DOCS`` members into blocks, and make each two blocks a group.
+
+    Adds ``block``: members of one block are compared only where it is -1.
+    """
+    sizes = placed.groupBy("name").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("cuts"))
+    cut = placed.join(sizes, "name").withColumn("own", F.expr("pmod(xxhash64(doc), cuts)"))
+    cut = cut.withColumn("other", F.explode(F.expr("sequence(0, cuts - 1)")))
+    name = F.when(F.col("cuts") == 1, F.col("name")).otherwise(F.xxhash64("name", F.least("own", "other"), F.greatest("own", "other")))
+    block = F.when(F.col("own") == F.col("other"), F.lit(-1)).otherwise(F.col("own"))
+    return cut.select(name.alias("name"), "doc", "component", block.cast("long").alias("block"))
+
+
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs within groups that lie in different components and can still be similar.
 
-    Neither sizes nor histograms can differ by more than the sets do.
+    Neither sizes nor histograms can differ by more than the sets do. Pairs are handed on as
+    they are found; one that several groups have can come more than once.
     """
-    name, of, sizes = (np.asarray(table.column(x).combine_chunks()) for x in ("name", "component", "n_shingles"))
+    table = pa.Table.from_batches(list(batches))
+    name, of, sizes, block = (np.asarray(table.column(x).combine_chunks()) for x in ("name", "component", "n_shingles", "block"))
     bins = np.frombuffer(b"".join(table.column("bins").to_pylist()), np.uint8).reshape(-1, BINS)
     docs, row, doc = np.unique(np.asarray(table.column("doc").combine_chunks()), return_index=True, return_inverse=True)
     order = np.argsort(name, kind="stable")
     name = name[order]
     after = np.searchsorted(name, name, side="right") - np.arange(len(name)) - 1
-    total, found, start = np.cumsum(after), [], 0
+    total, start = np.cumsum(after), 0
     while start < len(name):
         end = max(start + 1, int(np.searchsorted(total, total[start] - after[start] + _PASS, side="right")))
         count = after[start:end]
@@ -259,16 +321,15 @@ def _across(table: pa.Table) -> pa.Table:
         two = order[one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count)]
         one = order[one]
         good = (of[one] != of[two]) & (9 * np.abs(sizes[one] - sizes[two]) <= sizes[one] + sizes[two])
+        good &= (block[one] < 0) | (block[one] != block[two])
         one, two = doc[one[good]], doc[two[good]]
-        found.append(np.unique(np.minimum(one, two) * len(docs) + np.maximum(one, two)))
+        one, two = np.divmod(np.unique(np.minimum(one, two) * len(docs) + np.maximum(one, two)), len(docs))
+        for first in range(0, len(one), 1 << 15):
+            a, b = one[first : first + (1 << 15)], two[first : first + (1 << 15)]
+            apart = np.abs(bins[row[a]].astype(np.int16) - bins[row[b]]).sum(1, dtype=np.int64)
+            near = 9 * apart <= sizes[row[a]] + sizes[row[b]]
+            yield pa.RecordBatch.from_arrays([pa.array(docs[a[near]]), pa.array(docs[b[near]])], ["a", "b"])
         start = end
-    one, two = np.divmod(np.unique(np.concatenate(found)), len(docs))
-    good = np.zeros(len(one), bool)
-    for start in range(0, len(one), 1 << 15):
-        a, b = row[one[start : start + (1 << 15)]], row[two[start : start + (1 << 15)]]
-        apart = np.abs(bins[a].astype(np.int16) - bins[b]).sum(1, dtype=np.int64)
-        good[start : start + len(a)] = 9 * apart <= sizes[a] + sizes[b]
-    return pa.table({"a": docs[one[good]], "b": docs[two[good]]})
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -291,7 +352,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies = stored(full.join(least, same).select("doc_id", "copy_of"), f"{folder}/copies")
     sources = docs.where("doc_id is not null")
 
-    groups = stored(_propose(sources, parts), f"{folder}/groups")
+    groups = stored(_propose(sources, parts, common_shingles(sources)), f"{folder}/groups")
     members = groups.select("name", "weight", F.explode("members").alias("doc_id")).join(copies, "doc_id")
     members = members.groupBy("name", F.col("copy_of").alias("doc")).agg(F.max("weight").alias("weight"))
     several = members.groupBy("name").agg(F.count("*").alias("n")).where("n > 1")
@@ -311,7 +372,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.select("name", "doc", F.coalesce("component", "doc").alias("component"))
     mixed = placed.groupBy("name").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = placed.join(mixed.select("name"), "name").join(known, "doc").groupBy(F.expr(f"pmod(name, {4 * parts})"))
+    apart = _in_blocks(placed.join(mixed.select("name"), "name")).join(known, "doc").groupBy(F.expr(f"pmod(name, {4 * parts})"))
     pairs = apart.applyInArrow(_across, "a long, b long").distinct()
     more = stored(_linked(sources, stored(pairs, f"{folder}/pairs")), f"{folder}/links")
     final = components(links.union(more)) if more.take(1) else found

@@ -78,8 +78,34 @@ def test_segment_keys_meet_for_every_similar_pair():
             change = rng.integers(0, len(one) // 9 + 1)
             two = np.unique(np.concatenate([one[change:], rng.integers(0, 1 << 54, change, dtype=np.uint64)]))
             keys = np.concatenate([one, two | np.uint64(1) << place])
-            found, rows = near_duplicates.segment_keys(keys, np.array([len(one), len(two)]))
-            assert set(found[rows == 0].tolist()) & set(found[rows == 1].tolist())
+            held = np.unique(keys & (np.uint64(1) << place) - np.uint64(1))
+            for share in (0, 0.2, 0.5, 0.8, 1):
+                common = held[rng.random(len(held)) < share]
+                found, rows = near_duplicates.segment_keys(keys, np.array([len(one), len(two)]), common)
+                assert set(found[rows == 0].tolist()) & set(found[rows == 1].tolist())
+
+
+def test_documents_that_share_a_passage_do_not_meet(spark, monkeypatch):
+    passage = made_up(20, 64)
+    texts = [(i, " ".join(made_up(100 + i, 120) + passage + made_up(900 + i, 120))) for i in range(400)]
+    docs = spark.createDataFrame([*texts, (400, texts[7][1] + " x")], "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "COMMON", 10)
+    common = near_duplicates.common_shingles(docs)
+    assert len(common) == 60
+    met, before = (max(len(r.members) for r in near_duplicates._propose(docs, 8, x).collect()) for x in (common, common[:0]))
+    assert met < 8 and before > 20
+    found = near_duplicates.near_duplicate_groups(docs).where("component_id != doc_id").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(400, 7)]
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 4)
+    placed = spark.createDataFrame([(n, d, d) for n, size in ((1, 30), (2, 3)) for d in range(size)], "name long, doc long, component long")
+    cut = near_duplicates._in_blocks(placed)
+    assert cut.groupBy("name").count().agg({"count": "max"}).first()[0] < 30
+    known = cut.selectExpr("*", "10L as n_shingles", f"cast(repeat('a', {near_duplicates.BINS}) as binary) as bins")
+    pairs = known.groupBy(near_duplicates.F.expr("pmod(name, 8)")).applyInArrow(near_duplicates._across, "a long, b long")
+    assert {tuple(r) for r in pairs.collect()} == set(combinations(range(30), 2))
 
 
 def test_components_of_a_chain(spark):
