@@ -15,11 +15,14 @@ from renewlens.llm import (
     chat,
     decontamination,
     encoding,
+    infilling,
     language,
     line_dedup,
     near_duplicates,
     neighbours,
     quality,
+    shards,
+    spelling,
     token_counts,
     token_files,
 )
@@ -116,3 +119,33 @@ def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of what stays."""
     kept = line_dedup.drop_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-middle training, restore it and digest both texts."""
+    found = infilling.fill_in_middle(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents to 40 shards along their source, language and length; list what these hold."""
+    docs = read(spark, tables_dir, "documents")
+    folder = f"{shared_folder(spark)}/shards"
+    shards.write_shards(docs, folder, {c: F.col(c) for c in ("source", "lang", "n_chars")}, 40)
+    text = F.coalesce("text", F.lit(""))
+    return shards.read_shards(spark, folder).select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standard form of every word of the corpus, one word in 31 having lost a letter."""
+    return spelling.group_variants(spelling.count_words(read(spark, tables_dir, "documents"), thin=31))

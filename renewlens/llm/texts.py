@@ -23,7 +23,12 @@ from renewlens.session import checkpoint_root
 ROW_BITS = 10
 """A block has at most 2**ROW_BITS rows, so a row's place fits beside a hash in 64 bits."""
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+"""Translation of bytes that lower-cases A-Z."""
+
+PIECE = 128
+"""Longer spans are hashed in pieces of this length."""
+
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.default_rng(7).integers(1, 1 << 64, 256, dtype=np.uint64)
@@ -61,7 +66,7 @@ def blocks(batch: pa.RecordBatch, text: str, block_bytes: int) -> Iterator[Block
         ends = np.cumsum(sizes[first : first + (1 << ROW_BITS)])
         count = max(1, int(np.searchsorted(ends, block_bytes, side="right")))
         part = raw[first : first + count]
-        data = np.frombuffer((b"\n".join(part) + b"\n").translate(_LOWER), np.uint8)
+        data = np.frombuffer((b"\n".join(part) + b"\n").translate(LOWER), np.uint8)
         starts = np.concatenate([[0], ends[:count]])
         yield Block(batch.slice(first, count), part, data, starts)
         first += count
@@ -126,9 +131,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTES) -> np.ndarray:
-    """A 64-bit hash of each span, equal for equal bytes wherever they stand.
+    """A 64-bit hash of each span, equal for equal content wherever it stands.
 
-    ``values`` has a random number for each value in ``data``.
+    ``values`` has a random number for each value in ``data``. Sums of powers can be equal for
+    different long texts of a regular build, so these are cut into short pieces, and each
+    piece's hash is scattered together with its place before they are added up.
     """
     if not len(starts):
         return np.zeros(0, np.uint64)
@@ -138,8 +145,21 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: n
     weighted *= np.multiply.outer(high, _LOW).ravel()[: len(data)]
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(weighted, out=total[1:])
-    inverse = high_inverse[starts >> _STEP_BITS] * _LOW_INVERSE[starts & (1 << _STEP_BITS) - 1]
-    return mix((total[ends] - total[starts]) * inverse)
+
+    def short(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return mix((total[b] - total[a]) * (high_inverse[a >> _STEP_BITS] * _LOW_INVERSE[a & (1 << _STEP_BITS) - 1]))
+
+    found = short(starts, np.minimum(ends, starts + PIECE))
+    long = np.flatnonzero(ends - starts > PIECE)
+    if len(long):
+        pieces = -(-(ends[long] - starts[long]) // PIECE)
+        first = np.cumsum(pieces) - pieces
+        place = np.arange(pieces.sum()) - np.repeat(first, pieces)
+        a = np.repeat(starts[long], pieces) + place * PIECE
+        parts = short(a, np.minimum(a + PIECE, np.repeat(ends[long], pieces)))
+        parts = mix(parts + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
+        found[long] = mix(np.add.reduceat(parts, first) + pieces.astype(np.uint64))
+    return found
 
 
 def shared_folder(spark: SparkSession) -> str:
