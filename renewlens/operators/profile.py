@@ -76,7 +76,7 @@ PROFILE_COLUMNS = (
 )
 
 
-def _keyed(df: DataFrame) -> DataFrame:
+def with_member_id(df: DataFrame) -> DataFrame:
     """Rows with a cleaned, present member id."""
     return df.withColumn("member_id", clean_text("member_id")).filter(F.col("member_id").isNotNull())
 
@@ -86,13 +86,13 @@ def donation_summary(donations: DataFrame) -> DataFrame:
 
     Copies of a gift share its ``gift_id``; each gift counts once.
     """
-    gifts = _keyed(donations).groupBy("member_id", "gift_id").agg(F.max("amount").alias("amount"))
+    gifts = with_member_id(donations).groupBy("member_id", "gift_id").agg(F.max("amount").alias("amount"))
     return gift_totals(gifts)
 
 
 def gift_totals(gifts: DataFrame) -> DataFrame:
     """Per member, the sum of amounts and the number of gifts, one row per gift given."""
-    return _keyed(gifts).groupBy("member_id").agg(
+    return with_member_id(gifts).groupBy("member_id").agg(
         F.sum("amount").cast("decimal(28,2)").alias("total_lifetime_donations"),
         F.count("gift_id").alias("number_of_donations"),
     )
@@ -140,7 +140,7 @@ def correct_addresses(enriched: DataFrame, fixes: DataFrame) -> DataFrame:
 
 def scholarship_flags(awards: DataFrame) -> DataFrame:
     """``scholarship_member = 1`` once per listed member."""
-    return _keyed(awards).select("member_id").distinct().withColumn("scholarship_member", F.lit(1))
+    return with_member_id(awards).select("member_id").distinct().withColumn("scholarship_member", F.lit(1))
 
 
 def _flag(cond: Column) -> Column:
@@ -153,7 +153,7 @@ def participation_flags(attendance: DataFrame) -> DataFrame:
     Every row counts, however many a member has. Labels are trimmed; unknown labels name
     no year; programme names match exactly.
     """
-    rows = _keyed(attendance).withColumns(
+    rows = with_member_id(attendance).withColumns(
         {"year_label": F.trim("year_label"), "program": F.trim("program")}
     )
     label, program = F.col("year_label"), F.col("program")
@@ -175,7 +175,7 @@ def household_age_bands(children: DataFrame) -> DataFrame:
     Counts per member and term date come first (a partial aggregate); the latest date's
     counts are then picked per member with ``max_by``, so no window spans a household.
     """
-    rows = _keyed(children).withColumn("_d", parse_mdyy("expires_on")).filter(F.col("_d").isNotNull())
+    rows = with_member_id(children).withColumn("_d", parse_mdyy("expires_on")).filter(F.col("_d").isNotNull())
     age = F.col("child_age")
     per_date = rows.groupBy("member_id", "_d").agg(
         *[F.count_if(_band(age, lo, hi)).alias(name) for name, (lo, hi) in AGE_BANDS.items()],
