@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from renewlens.functions import last_day_of_prior_month
 from renewlens.operators.terms import RENEWAL_WINDOW_DAYS
 
+SPELL_BLOCK = 100_000
+"""Terms of one member that are numbered together."""
+
 
 def membership_roll_forward(seq: DataFrame, as_of: dt.date) -> DataFrame:
     """Members at each month's start and end, and those who joined, returned or lapsed.
@@ -92,3 +95,35 @@ def category_transitions(mature: DataFrame) -> DataFrame:
     counts = mature.groupBy(F.col("member_category").alias("from_category"), "renewed", to.alias("to_category")).count()
     whole = F.sum("count").over(Window.partitionBy("from_category"))
     return counts.select("from_category", "renewed", "to_category", F.col("count").alias("terms"), (F.col("count") / whole).alias("share"))
+
+
+def membership_spells(seq: DataFrame, as_of: dt.date) -> DataFrame:
+    """Unbroken periods of membership per member, from sequenced terms.
+
+    A term that was not renewed ends a spell. Ends are counted within blocks of a member's
+    terms, and the counts of earlier blocks are added, so a member with very many terms is
+    spread over tasks.
+    """
+    terms = seq.filter(F.col("member_id").isNotNull())
+    terms = terms.withColumn("block", F.floor((F.col("membership_year") - 1) / SPELL_BLOCK))
+    ended = F.sum(1 - F.col("renewed"))
+    earlier = Window.partitionBy("member_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = terms.groupBy("member_id", "block").agg(ended.alias("ended"))
+    blocks = blocks.select(
+        "member_id",
+        "block",
+        F.coalesce(F.sum("ended").over(earlier), F.lit(0)).alias("before"),
+        F.sum("ended").over(Window.partitionBy("member_id")).alias("spells"),
+    )
+    within = Window.partitionBy("member_id", "block").orderBy("membership_year").rowsBetween(Window.unboundedPreceding, -1)
+    placed = terms.withColumn("own", F.coalesce(ended.over(within), F.lit(0))).join(blocks, ["member_id", "block"])
+    spells = placed.groupBy("member_id", (F.col("before") + F.col("own") + 1).alias("spell")).agg(
+        F.count("*").alias("terms"),
+        F.min("renewal_date").alias("started_on"),
+        F.max("expiration_date").alias("ended_on"),
+        F.max("spells").alias("spells"),
+    )
+    over = (F.col("spell") < F.col("spells")) | (F.datediff(F.lit(as_of), "ended_on") > RENEWAL_WINDOW_DAYS)
+    days = F.datediff("ended_on", "started_on").alias("days")
+    lapsed = F.when(over, 1).otherwise(0).alias("lapsed")
+    return spells.select("member_id", "spell", "terms", "started_on", "ended_on", days, lapsed)

@@ -154,7 +154,7 @@ def participation_flags(attendance: DataFrame) -> DataFrame:
     no year; programme names match exactly.
     """
     rows = with_member_id(attendance).withColumns(
-        {"year_label": F.trim("year_label"), "program": F.trim("program")}
+        {"year_label": clean_text("year_label"), "program": clean_text("program")}
     )
     label, program = F.col("year_label"), F.col("program")
     year_flags = [

@@ -29,3 +29,8 @@ def category_transitions(spark: SparkSession, tables_dir: str, as_of: dt.date |
     normalized, hot = normalized_history(spark, tables_dir)
     seq = sequence_terms(normalized, d, "report", hot, next_category=True)
     return movement.category_transitions(mature_terms(eligible_report_terms(seq, d), d))
+
+
+def membership_spells(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Unbroken membership periods per member with their length in days."""
+    return movement.membership_spells(term_sequence(spark, tables_dir, as_of), run_date(as_of))

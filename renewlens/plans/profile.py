@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from renewlens.operators import profile as P
 from renewlens.operators import quality as Q
+from renewlens.operators import sharing
+from renewlens.operators.addresses import repair_addresses
 from renewlens.plans.history import cleaned_history, history_hot_keys, normalized_history, run_date
 from renewlens.sources import read_table
 from renewlens.sources.writers import write_table
@@ -120,6 +123,31 @@ def county_member_counts(spark: SparkSession, tables_dir: str, as_of: dt.date |
     return P.county_member_counts(member_profile(spark, tables_dir, as_of))
 
 
+def address_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses with postal codes, city names and counties mended by rule."""
+    return repair_addresses(_read(spark, tables_dir, "member_addresses"), _read(spark, tables_dir, "postal_areas"))
+
+
+def deidentified_profile(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Member profiles for outside analysts; with a new ``secret`` each time, tables can't be linked."""
+    return sharing.deidentified_profile(member_profile(spark, tables_dir, as_of), secret or secrets.token_hex(32))
+
+
+def run_deidentified_profile(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.date | str) -> str:
+    """Write the profiles to be shared to a new folder of their own, in an order that tells nothing."""
+    shared = deidentified_profile(spark, tables_dir, as_of).repartition("share_id").sortWithinPartitions("share_id")
+    return write_table(shared, os.path.join(out_dir, f"shared_profile_{run_date(as_of).isoformat()}"))
+
+
+def member_segments(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, k: int = sharing.SEGMENTS
+) -> DataFrame:
+    """Members divided into segments to address each in its own way."""
+    return sharing.member_segments(member_profile(spark, tables_dir, as_of), k)
+
+
 def address_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.column_key_audit(_read(spark, tables_dir, "member_addresses"), "member_id")
 

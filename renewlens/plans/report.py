@@ -21,7 +21,10 @@ from renewlens.operators.terms import (
     sequence_terms,
     term_sequence_columns,
 )
-from renewlens.plans.history import cleaned_history, normalized_history, run_date
+from renewlens.plans.history import normalized_history, run_date
+from renewlens.plans.ingest import load_terms
+from renewlens.plans.streams import new_state_dir
+from renewlens.sources import read_table
 from renewlens.sources.writers import write_report_csv
 
 # Default run dates of a backfill: the 16th of each month from August 2019 to January 2020.
@@ -31,8 +34,13 @@ DEFAULT_BACKFILL_DATES = tuple(
 
 
 def history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed terms table: one row per export row with trimmed text and parsed dates."""
-    return cleaned_history(spark, tables_dir)
+    """Load the export into the typed terms table, with a report on unreadable dates beside it.
+
+    Both are written to a new folder under the shared checkpoint folder; returns the terms, one
+    row per export row.
+    """
+    raw = read_table(spark, tables_dir, "membership_history")
+    return load_terms(raw, new_state_dir(spark, "history-ingest"))["terms"]
 
 
 def history_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:

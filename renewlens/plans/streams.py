@@ -27,6 +27,7 @@ from renewlens.sources import read_table
 from renewlens.sources import versions as V
 from renewlens.sources.readers import table_path
 from renewlens.streaming import exports as S
+from renewlens.streaming.lapses import standing_lapses, start_lapse_report
 
 PROFILE_INPUTS = (
     "membership_history",
@@ -83,6 +84,15 @@ def donation_stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.latest_version(spark, out)
 
 
+def lapse_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the export, reporting lapses as they fall due; return those that stand at the end."""
+    state = new_state_dir(spark, "lapses")
+    out = os.path.join(state, "out")
+    source = table_path(tables_dir, "membership_history")
+    S.run_to_end(start_lapse_report(spark, source, out, os.path.join(state, "checkpoint")))
+    return standing_lapses(spark, out)
+
+
 def run_history_batch_merge(spark: SparkSession, clean: DataFrame, state_dir: str) -> DataFrame:
     """Merge the export's batches, in date order, into the stored normalized terms.
 

@@ -43,9 +43,10 @@ def _names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def newest(spark: SparkSession, table_dir: str) -> Version | None:
-    """The newest committed version, or ``None`` before the first."""
+def newest(spark: SparkSession, table_dir: str, below: int | None = None) -> Version | None:
+    """The newest committed version (of those ``below`` a number), or ``None`` if there is none."""
     numbers = [int(n.removesuffix(".json")) for n in _names(spark, f"{table_dir}/commits") if n[0].isdigit()]
+    numbers = [n for n in numbers if below is None or n < below]
     if not numbers:
         return None
     text = spark.read.text(f"{table_dir}/commits/{max(numbers)}.json", wholetext=True).first()[0]
@@ -77,17 +78,21 @@ def commit(
     keep: Mapping[str, str] | None = None,
     key: str | None = None,
     notes: dict | None = None,
+    repeated: bool = False,
 ) -> Version:
     """Write ``df`` and commit it, with the folders in ``keep``, as version ``number``.
 
     With ``key``, rows are stored by its bucket; large buckets are split over several tasks.
-    Otherwise they are one part, named after the version. A version that is committed already
-    (a repeated streaming batch) is left as it is.
+    Otherwise they are one part, named after the version. A version that is committed already is
+    an error, as another job must have written it, unless the write may be ``repeated``, as a
+    streaming batch after a restart; then the version is left as it is.
     """
     spark = df.sparkSession
     known = newest(spark, table_dir)
     if known is not None and known.number >= number:
-        return known
+        if repeated:
+            return known
+        raise RuntimeError(f"version {number} of {table_dir} was committed by another job")
     data = f"data/{uuid.uuid4().hex}"
     if key is None:
         df.write.parquet(f"{table_dir}/{data}")

@@ -131,8 +131,8 @@ def start_report_refresh(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         before = V.newest(spark, received_dir)
-        received = V.commit(batch, received_dir, batch_id, before.folders if before else None)
-        V.commit(report_from_rows(V.read(spark, received_dir, received), as_of), report_dir, batch_id)
+        received = V.commit(batch, received_dir, batch_id, before.folders if before else None, repeated=True)
+        V.commit(report_from_rows(V.read(spark, received_dir, received), as_of), report_dir, batch_id, repeated=True)
 
     typed = clean_history(read_export_stream(spark, source, "membership_history", files_per_batch))
     writer = typed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
@@ -161,7 +161,7 @@ def start_donation_totals(
     totals = gift_totals(gifts)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        V.commit(batch, out_dir, batch_id)
+        V.commit(batch, out_dir, batch_id, repeated=True)
 
     writer = (
         totals.writeStream.outputMode("complete")

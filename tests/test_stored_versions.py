@@ -8,6 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows, spark_rows, tables_dir
 
+import pytest
+
 from renewlens.operators.terms import clean_history, normalize_history
 from renewlens.plans import streams as S
 from renewlens.sources import read_table
@@ -75,5 +77,7 @@ def test_an_empty_version_keeps_its_columns(spark):
 def test_a_repeated_version_number_changes_nothing(spark):
     state = _state()
     first = V.commit(spark.range(3), state, 4)
-    assert V.commit(spark.range(9), state, 4) == first
+    assert V.commit(spark.range(9), state, 4, repeated=True) == first
+    with pytest.raises(RuntimeError, match="another job"):
+        V.commit(spark.range(9), state, 4)
     assert V.read(spark, state, V.newest(spark, state)).count() == 3
