@@ -33,4 +33,4 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False)
         return compute
 
     fields = [StructField("n_tokens", LongType()), StructField("ids", BinaryType())]
-    return map_texts(docs, make, fields + [StructField("decoded", StringType())] * decode, block_bytes=1 << 20)
+    return map_texts(docs, make, fields + [StructField("decoded", StringType())] * decode)

@@ -124,7 +124,7 @@ def fill_in_middle(docs: DataFrame, percent: int = 100, spm_percent: int = 50, s
     fields += [StructField("prefix_chars", LongType()), StructField("middle_chars", LongType()), StructField("output", StringType())]
     if "doc_id" not in docs.columns:
         raise ValueError("documents need a doc_id")
-    return map_texts(docs, lambda: compute, fields, block_bytes=1 << 19)
+    return map_texts(docs, lambda: compute, fields)
 
 
 def restore(output: Column, form: Column) -> Column:

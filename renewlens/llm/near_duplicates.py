@@ -33,6 +33,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from renewlens.llm.components import components
 from renewlens.llm.texts import (
+    BLOCK_BYTES,
     ROW_BITS,
     SPACE,
     Block,
@@ -66,7 +67,16 @@ BLOCK_DOCS = 2048
 
 _PLACE = np.uint64(64 - ROW_BITS)
 _WORD = np.random.default_rng(11).integers(1, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
-_PASS = 2_000_000
+_PASS = 500_000
+
+PART_SHINGLES = 1 << 20
+"""Shingles whose keys are compared together, about; there are fewer keys than shingles."""
+
+MEMBERS = 1024
+"""Members of a group in one row; larger groups take several rows."""
+
+GROUP_ROWS = 20_000
+"""Members of groups, with their histograms, that a task gets at once, about."""
 
 
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +166,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text", 2 << 20):
+            for block in blocks(batch, "text", BLOCK_BYTES):
                 value = shingles(block)[0] & np.uint64((1 << int(_PLACE)) - 1)
                 yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64))], ["shingle"])
 
@@ -201,7 +211,7 @@ def _propose(docs: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count, seen = [], 0, set()
         for batch in batches:
-            for block in blocks(batch, "text", 2 << 20):
+            for block in blocks(batch, "text", BLOCK_BYTES):
                 sets, sizes = shingles(block)
                 ends = np.cumsum(sizes)
                 fresh = np.zeros(len(sizes), bool)
@@ -241,9 +251,12 @@ def _propose(docs: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
         weight = np.zeros(len(counts), np.int64)
         weight[first] = keys_of
         kept = (weight > 0) & (counts > 1)
-        offsets = np.concatenate([[0], np.cumsum(counts[kept])]).astype(np.int32)
+        rows = -(-counts[kept] // MEMBERS)
+        sizes = np.full(rows.sum(), MEMBERS)
+        sizes[np.cumsum(rows) - 1] = counts[kept] - (rows - 1) * MEMBERS
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         members = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[kept[group]]))
-        return pa.table({"name": name[kept].view(np.int64), "weight": weight[kept], "members": members})
+        return pa.table({"name": np.repeat(name[kept].view(np.int64), rows), "weight": np.repeat(weight[kept], rows), "members": members})
 
     schema = StructType([StructField("part", LongType()), StructField("keys", BinaryType()), StructField("ids", BinaryType())])
     sent = docs.select("doc_id", "text").mapInArrow(send, schema)
@@ -255,7 +268,7 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left in blocks(batch, "text", 1 << 20):
+            for left in blocks(batch, "text", BLOCK_BYTES):
                 for right in blocks(left.rows, "other", 1 << 30):
                     one, sizes = shingles(left)
                     two, others = shingles(right)
@@ -342,10 +355,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     no component. Empty tables give empty results.
     """
     folder = shared_folder(docs.sparkSession)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text")
     fields = [StructField(x, LongType()) for x in ("n_shingles", "print_1", "print_2")]
     sets = stored(map_texts(docs, lambda: _describe, [*fields, StructField("bins", BinaryType())]), f"{folder}/sets")
+    parts = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES
     full = sets.where("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "print_1", "print_2"]
     least = full.groupBy(same).agg(F.min("doc_id").alias("copy_of"))
@@ -372,7 +385,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.select("name", "doc", F.coalesce("component", "doc").alias("component"))
     mixed = placed.groupBy("name").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = _in_blocks(placed.join(mixed.select("name"), "name")).join(known, "doc").groupBy(F.expr(f"pmod(name, {4 * parts})"))
+    cut = stored(_in_blocks(placed.join(mixed.select("name"), "name")), f"{folder}/apart")
+    apart = cut.join(known, "doc").groupBy(F.expr(f"pmod(name, {1 + cut.count() // GROUP_ROWS})"))
     pairs = apart.applyInArrow(_across, "a long, b long").distinct()
     more = stored(_linked(sources, stored(pairs, f"{folder}/pairs")), f"{folder}/links")
     final = components(links.union(more)) if more.take(1) else found

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -26,6 +27,12 @@ ROW_BITS = 10
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 """Translation of bytes that lower-cases A-Z."""
 
+BLOCK_BYTES = 1 << 19
+"""Text that is worked on at once; arrays made from it are several times as large."""
+
+BATCH_BYTES = "4m"
+"""Rows that Spark hands to Python at once."""
+
 PIECE = 128
 """Longer spans are hashed in pieces of this length."""
 
@@ -58,14 +65,13 @@ def blocks(batch: pa.RecordBatch, text: str, block_bytes: int) -> Iterator[Block
 
     A null text counts as empty.
     """
-    column = batch.column(text)
-    raw = [x or b"" for x in column.cast(pa.binary()).to_pylist()]
-    sizes = np.fromiter((len(x) + 1 for x in raw), np.int64, len(raw))
+    column = batch.column(text).cast(pa.binary())
+    sizes = np.asarray(pc.fill_null(pc.binary_length(column), 0)).astype(np.int64) + 1
     first = 0
-    while first < len(raw):
+    while first < len(sizes):
         ends = np.cumsum(sizes[first : first + (1 << ROW_BITS)])
         count = max(1, int(np.searchsorted(ends, block_bytes, side="right")))
-        part = raw[first : first + count]
+        part = [x or b"" for x in column.slice(first, count).to_pylist()]
         data = np.frombuffer((b"\n".join(part) + b"\n").translate(LOWER), np.uint8)
         starts = np.concatenate([[0], ends[:count]])
         yield Block(batch.slice(first, count), part, data, starts)
@@ -78,7 +84,7 @@ def map_texts(
     fields: list[StructField],
     text: str = "text",
     keep_text: bool = False,
-    block_bytes: int = 2 << 20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add columns computed from whole texts, block by block.
 
@@ -173,6 +179,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write a table and read it back, so that later steps don't compute it again."""
-    df.write.parquet(path)
+    """Write a table and read it back, so that later steps don't compute it again.
+
+    Meanwhile, rows go to Python in small batches, as texts are long.
+    """
+    conf, limit = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = conf.get(limit)
+    conf.set(limit, BATCH_BYTES)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(limit, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
