@@ -29,6 +29,9 @@ KEPT = 600_000
 """Words and arcs kept in memory by a task; beyond, they are worked out again."""
 
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_NEW_LETTERS = [0x1C89, 0x1C8A]
+"""A capital and its small letter that Python's character tables don't have yet."""
+
 _SPACE, _LETTER, _DIGIT, _OTHER, _SPECIAL = range(5)
 _SURROGATE = 0xD800
 
@@ -134,6 +137,7 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
     """The class of every code point, and a random number for it."""
     kinds = {"L": _LETTER, "N": _DIGIT}
     classes = np.fromiter((kinds.get(unicodedata.category(chr(i))[0], _OTHER) for i in range(0x110000)), np.uint8)
+    classes[_NEW_LETTERS] = _LETTER
     classes[_SPACES] = _SPACE
     classes[_SURROGATE : _SURROGATE + 2048] = _SPECIAL
     return classes, np.random.default_rng(5).integers(1, 1 << 64, 0x110000, dtype=np.uint64)
@@ -178,7 +182,7 @@ class WordTokenizer:
     def _normal(self, text: str) -> str:
         if "<" in text:
             text = self.pattern.sub(lambda m: self.special[m[0]], text)
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").replace("\u1c89", "\u1c8a").lower()
 
     def _word(self, word: str) -> tuple[int, ...]:
         if _SURROGATE <= ord(word[0]) < _SURROGATE + 2048:

@@ -10,20 +10,21 @@ into spans. Nothing is shuffled; only the phrases are sent to the tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StringType, StructField
 
-from renewlens.llm.texts import ALNUM, Block, hash_spans, map_texts, word_spans
+from renewlens.llm.texts import ALNUM, Block, free_name, hash_spans, map_texts, shared_folder, stored, word_spans
 
 WINDOW = 10
 """Words in a phrase; a shorter benchmark item is one phrase."""
 
-MAX_PHRASES = 5_000_000
-"""Phrases sent to every task. A larger benchmark is refused, never cut."""
+PART_BYTES = 2 << 20
+"""Benchmark text sent to every task at once. A larger benchmark is searched in parts."""
 
 SAMPLE = 8
 """Every so many suffix positions are kept."""
@@ -178,7 +179,12 @@ def occurrences(symbols: np.ndarray, rows: np.ndarray, phrases: Phrases) -> tupl
     return phrase, word[index.locate(row)]
 
 
-def _finder(phrases: Phrases, clean: bool):
+def _finder(phrases: Phrases, clean: bool, before: list[str], last: bool):
+    """Results of one part of the benchmark, together with those of earlier parts.
+
+    ``before`` names the columns that hold these: a bit for each word, and the items.
+    """
+
     def compute(block: Block) -> list:
         starts, ends, words = word_spans(block, ALNUM)
         rows = np.repeat(np.arange(len(words)), words)
@@ -194,7 +200,16 @@ def _finder(phrases: Phrases, clean: bool):
         items: list[set[str]] = [set() for _ in words]
         for row, number in np.unique(np.stack([rows[first], phrase], 1), axis=0) if len(first) else ():
             items[row].update(phrases.items[number])
+        if before:
+            bits, listed = (block.rows.column(c).to_pylist() for c in before)
+            known = [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(bits, words, strict=True)]
+            hit |= np.concatenate(known).astype(bool)
+            for own, earlier in zip(items, listed, strict=True):
+                own.update(earlier)
         found = [sorted(x) for x in items]
+        if not last:
+            parts = np.split(hit, np.cumsum(words)[:-1])
+            return [pa.array([np.packbits(x).tobytes() for x in parts], pa.binary()), pa.array(found, pa.list_(pa.string()))]
         out = [words.astype(np.int64), np.bincount(rows[hit], minlength=len(words)), pa.array(found, pa.list_(pa.string()))]
         if clean:
             out.append(_without(block, starts, ends, rows, hit))
@@ -232,19 +247,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     hit words replaced by a line feed; otherwise it is left out. All other columns pass.
 
     Null texts have no words and stay null. Benchmark items without id or words are left
-    out; repeated ones count once. An empty benchmark marks nothing. One of more than
-    ``MAX_PHRASES`` words raises ``ValueError``, as phrases are sent to every task.
+    out; repeated ones count once. An empty benchmark marks nothing. A benchmark of over
+    ``PART_BYTES`` is searched in several passes over the documents, with the same result.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > 2 * MAX_PHRASES:
-        raise ValueError(f"the benchmark has {size} bytes; search it in parts of {2 * MAX_PHRASES}")
-    phrases = phrases_of([tuple(r) for r in items.collect()], window)
+    parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     fields = [
         StructField("n_words", LongType()),
         StructField("n_hit", LongType()),
         StructField("items", ArrayType(StringType())),
         *[StructField("text", StringType())] * clean,
     ]
-    found = map_texts(docs, lambda: _finder(phrases, clean), fields, block_bytes=4 << 20)
+    found, before = docs, []
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        phrases, last = phrases_of([tuple(r) for r in own.collect()], window), part == parts - 1
+        marks = [free_name(found, "hit_words"), free_name(found, "hit_items")]
+        between = [StructField(marks[0], BinaryType()), StructField(marks[1], ArrayType(StringType()))]
+        make = partial(_finder, phrases, clean, before, last)
+        found = map_texts(found, make, fields if last else between, keep_text=not last).drop(*before)
+        if not last:
+            found, before = stored(found, shared_folder(docs.sparkSession)), marks
     return found.withColumn("contaminated", (F.col("n_hit") > 0).cast(BooleanType()))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField
 
 from renewlens.llm.samples import labelled_sample
-from renewlens.llm.texts import Block, map_texts, shared_folder, stored
+from renewlens.llm.texts import Block, free_name, map_texts, shared_folder, stored
 
 FEATURES = 2048
 PER_LANGUAGE = 1500
@@ -151,9 +151,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, reject: bool = Fal
     language much like a learned one, as Dutch is like German, can still pass for it.
     """
 
+    mark = free_name(docs, "has_letter")
+
     def compute(block: Block) -> list:
         vectors = trigrams(block)
-        lettered = np.asarray(block.rows.column("has_letter").to_pylist(), bool)
+        lettered = np.asarray(block.rows.column(mark).to_pylist(), bool)
         if not model.members:
             lettered[:] = False
         elif reject:
@@ -169,6 +171,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, reject: bool = Fal
                     score[own] = np.minimum(sure[own], certain)
         return [pa.array(names, pa.string()), score]
 
-    lettered = docs.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    lettered = docs.withColumn(mark, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
-    return map_texts(lettered, lambda: compute, fields, keep_text=True, block_bytes=BLOCK_BYTES).drop("has_letter")
+    return map_texts(lettered, lambda: compute, fields, keep_text=True, block_bytes=BLOCK_BYTES).drop(mark)

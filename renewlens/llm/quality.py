@@ -90,11 +90,15 @@ class QualityModel:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> QualityModel:
-    """Fit on up to ``per_label`` documents of each ``quality`` in ``labels`` (0 or 1)."""
-    marks = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").alias("mark")).dropDuplicates(["doc_id"])
+    """Fit on up to ``per_label`` documents of each ``quality`` in ``labels`` (0 or 1).
+
+    A document labelled both ways counts as 0. Neighbours that are equally near are taken in
+    order of their ids, so that scores don't depend on the order of rows.
+    """
+    marks = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("mark"))
     sample = labelled_sample(docs, marks, "mark", per_label)
     terms = map_texts(sample, lambda: lambda b: [pa.array(list(form_terms(b)), pa.list_(pa.float32()))], [StructField("terms", ArrayType(FloatType()))])
-    rows = terms.select("mark", "terms").toArrow()
+    rows = terms.select("doc_id", "mark", "terms").toArrow().sort_by("doc_id")
     marks = np.asarray(rows.column("mark")).astype(float)
     values = np.asarray(rows.column("terms").combine_chunks().flatten(), np.float32).reshape(-1, TERMS)
     if not len(values):

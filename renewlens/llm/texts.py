@@ -38,7 +38,8 @@ PIECE = 128
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_BYTES = np.random.default_rng(7).integers(1, 1 << 64, 256, dtype=np.uint64)
+BYTES = np.random.default_rng(7).integers(1, 1 << 64, 256, dtype=np.uint64)
+"""A random number for each value of a byte, for ``hash_spans``."""
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -108,6 +109,14 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def word_spans(block: Block, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts and ends of all words of a block, and how many each row has."""
     inside = is_word[block.data]
@@ -136,7 +145,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTES) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTES) -> np.ndarray:
     """A 64-bit hash of each span, equal for equal content wherever it stands.
 
     ``values`` has a random number for each value in ``data``. Sums of powers can be equal for

@@ -8,6 +8,7 @@ sections' spans, and each token goes to exactly one section, so counts add up to
 from __future__ import annotations
 
 import base64
+import re
 from functools import cache
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from renewlens.llm.texts import Block, map_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _COLUMNS = ["section", "start", "end", "n_tokens", "n_crossing"]
 
 
@@ -33,6 +35,21 @@ def encoding(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text, as ``encode_ordinary`` gives them.
+
+    The encoder's pattern fails on very long white space. The pattern would take all of it but
+    for the last character before other text, so that part is encoded as a piece of its own.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoder.encode_ordinary(text[start : run.start()])
+        ids += encoder._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + encoder.encode_ordinary(text[start:])
+
+
 def allocate(ends: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The section of each token, and whether the token crosses a boundary.
 
@@ -70,7 +87,7 @@ def section_token_counts(docs: DataFrame, ranks_file: str) -> DataFrame:
                 edges = np.flatnonzero(block.data[at : at + len(raw)] == 10) + 1
                 if not len(edges) or edges[-1] < len(raw):
                     edges = np.append(edges, len(raw))
-                ids = np.asarray(encoder.encode_ordinary(raw.decode()), np.int64)
+                ids = np.asarray(encode(encoder, raw.decode()), np.int64)
                 section, crossing = allocate(np.cumsum(sizes[ids]), edges)
                 chars = points[at + edges] - points[at]
                 counts = np.bincount(section, minlength=len(edges)), np.bincount(section[crossing], minlength=len(edges))

@@ -41,9 +41,10 @@ _INDEX = "doc_id long, part int, file string, offset long, length long, before l
 
 
 def _train(docs: DataFrame, tokenizer_file: str) -> bytes:
-    """A dictionary from the ids that ``SAMPLE_DOCS`` documents, picked by hash, begin with."""
+    """A dictionary from pieces of ``SAMPLE_DOCS`` documents; a hash picks the documents and places."""
+    piece = f"substring(text, 1 + pmod(xxhash64(doc_id, 1), greatest(length(text) - {SAMPLE_CHARS}, 0) + 1), {SAMPLE_CHARS})"
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    picked = docs.join(F.broadcast(ids), "doc_id").where("text != ''").select(F.substring("text", 1, SAMPLE_CHARS))
+    picked = docs.join(F.broadcast(ids), "doc_id").where("text != ''").select(F.expr(piece))
     texts = [r[0] for r in picked.limit(SAMPLE_DOCS).collect()]
     found = tokenizer(tokenizer_file).encode(texts)
     samples = [found.ids[a:b].astype("<u4").tobytes() for a, b in zip(found.starts, found.starts[1:], strict=False)]
