@@ -5,11 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows, spark_rows, tables_dir
 
-import pytest
-
 from renewlens.operators.terms import clean_history, normalize_history
 from renewlens.plans import streams as S
 from renewlens.sources import read_table
