@@ -69,8 +69,13 @@ _PLACE = np.uint64(64 - ROW_BITS)
 _WORD = np.random.default_rng(11).integers(1, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
 _PASS = 500_000
 
-PART_SHINGLES = 1 << 20
-"""Shingles whose keys are compared together, about; there are fewer keys than shingles."""
+PART_SHINGLES = 1 << 23
+"""Shingles whose keys are compared together, about; there are fewer keys than shingles. The
+more keys meet, the fewer groups are found several times."""
+
+MIN_PARTS = 16
+SLICES = 8
+"""Keys of a part are sorted in so many turns, to need less memory."""
 
 MEMBERS = 1024
 """Members of a group in one row; larger groups take several rows."""
@@ -225,18 +230,22 @@ def _propose(docs: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
                 count += len(keys)
                 if count >= _PASS:
                     yield packed(held)
-                    held, count, seen = [], 0, set()
+                    held, count = [], 0
         if count:
             yield packed(held)
 
     def meet(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")])
-        ids = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column("ids")])
-        order = np.argsort(keys)
-        keys = keys[order]
-        same = keys[1:] == keys[:-1]
-        held = np.append(same, False) | np.append([False], same)
-        keys, ids = keys[held], ids[order][held]
+        packs = [[np.frombuffer(x.as_buffer(), kind) for x in table.column(c)] for c, kind in (("keys", np.uint64), ("ids", np.int64))]
+        shared = []
+        for turn in range(SLICES):
+            own = [k // np.uint64(parts) % np.uint64(SLICES) == turn for k in packs[0]]
+            keys, ids = (np.concatenate([x[mask] for x, mask in zip(pack, own, strict=True)]) for pack in packs)
+            order = np.argsort(keys)
+            keys = keys[order]
+            same = keys[1:] == keys[:-1]
+            held = np.append(same, False) | np.append([False], same) if len(keys) else np.zeros(0, bool)
+            shared.append((keys[held], ids[order][held]))
+        keys, ids = (np.concatenate(x) for x in zip(*shared, strict=True))
         group = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
         order = np.lexsort((ids, group))
         group, ids = group[order], ids[order]
@@ -358,7 +367,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     fields = [StructField(x, LongType()) for x in ("n_shingles", "print_1", "print_2")]
     sets = stored(map_texts(docs, lambda: _describe, [*fields, StructField("bins", BinaryType())]), f"{folder}/sets")
-    parts = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES
+    parts = max(MIN_PARTS, (sets.agg(F.sum("n_shingles")).first()[0] or 0) // PART_SHINGLES)
     full = sets.where("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "print_1", "print_2"]
     least = full.groupBy(same).agg(F.min("doc_id").alias("copy_of"))
