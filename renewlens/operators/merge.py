@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.operators.terms import TERM_KEY, normalize_history
@@ -20,14 +20,18 @@ def merge_term_batch(stored: DataFrame, batch_clean: DataFrame) -> DataFrame:
     return both.groupBy(*TERM_KEY).agg(F.min("row_id").alias("row_id")).select("row_id", *TERM_KEY)
 
 
+def export_day() -> Column:
+    """The batch a row belongs to: its export date as text, or ``undated``."""
+    return F.coalesce(F.to_date("exported_at").cast("string"), F.lit("undated"))
+
+
 def batch_fingerprints(clean: DataFrame) -> dict[str, str]:
     """Row count and order-independent hash of each export date's rows (a short list).
 
     Rows without an export date are a batch of their own, named ``undated``.
     """
-    day = F.coalesce(F.to_date("exported_at").cast("string"), F.lit("undated"))
     terms = F.xxhash64("export_row", "gift_reference", *TERM_KEY).cast("decimal(38,0)")
-    rows = clean.groupBy(day.alias("day")).agg(F.count("*").alias("n"), F.sum(terms).alias("h"))
+    rows = clean.groupBy(export_day().alias("day")).agg(F.count("*").alias("n"), F.sum(terms).alias("h"))
     return {r["day"]: f"{r['n']}:{r['h']}" for r in rows.collect()}
 
 

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.functions import clean_text, parse_mdyy
 from renewlens.operators.joins import broadcast_if_small
-from renewlens.operators.sequencing import HotKeys
+from renewlens.operators.sequencing import DEFAULT_HOT_THRESHOLD, DEFAULT_MAX_HOT_KEYS, HotKeys, uneven_size
 from renewlens.operators.terms import TERM_KEY, sequence_terms, term_sequence_columns
 
 # Attendance year labels and the programme years each one names.
@@ -187,23 +187,33 @@ def household_age_bands(children: DataFrame) -> DataFrame:
     return picked.select("member_id", *[F.col(f"_c.{c}").cast("long").alias(c) for c in HOUSEHOLD_COLUMNS])
 
 
-def surrogate_member_ids(normalized: DataFrame, max_lookup_rows: int = 2_000_000) -> DataFrame:
-    """Stand-in ids ``NA-001``, ``NA-002``, ... for terms without a member id, by join date.
+def stand_in_ids(
+    clean: DataFrame, hot_threshold: int = DEFAULT_HOT_THRESHOLD, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
+) -> tuple[DataFrame, HotKeys]:
+    """Stand-in ids ``NA-001``, ``NA-002``, ... by join date, and the members that are then hot.
 
-    Distinct join dates of id-less terms are numbered in date order; there is at most one
-    per calendar day, so the numbering table is small and joins by broadcast after a check.
-    Id-less terms without a join date keep a null id.
+    The join dates of id-less terms are numbered in date order. Both results come from one scan
+    of two columns. What reaches the driver is one row per calendar day at most, and the hot
+    members, which are fewer than ``max_hot_keys``.
     """
-    dates = (
-        normalized.filter(F.col("member_id").isNull() & F.col("joined_date").isNotNull())
-        .select("joined_date")
-        .distinct()
-    )
-    numbered = dates.withColumn(
-        "_na_id",
-        F.format_string("NA-%03d", F.row_number().over(Window.orderBy("joined_date"))),
-    ).withColumnRenamed("joined_date", "_na_date")
-    lookup = broadcast_if_small(numbered, max_lookup_rows)
+    day = F.when(F.col("member_id").isNull(), F.col("joined_date")).alias("joined_date")
+    least = uneven_size(clean, hot_threshold, max_hot_keys)
+    groups = clean.groupBy("member_id", day).count()
+    found = groups.filter(F.col("member_id").isNull() | (F.col("count") > least)).collect()
+    days = sorted(r["joined_date"] for r in found if r["joined_date"] is not None)
+    ids = {d: f"NA-{i:03d}" for i, d in enumerate(days, 1)}
+    hot = {r["member_id"] or ids.get(r["joined_date"]) for r in found if r["count"] > least}
+    lookup = clean.sparkSession.createDataFrame(list(ids.items()), "_na_date date, _na_id string")
+    return lookup, HotKeys(tuple(sorted(hot - {None})), null_hot=None in hot)
+
+
+def surrogate_member_ids(normalized: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """Terms with the ids from ``stand_in_ids`` where they have none.
+
+    Id-less terms without a join date keep a null id. The lookup has one row per calendar day at
+    most, so it is broadcast.
+    """
+    lookup = F.broadcast(stand_ins)
     joined = normalized.join(
         lookup,
         (normalized["member_id"].isNull()) & (normalized["joined_date"] == lookup["_na_date"]),

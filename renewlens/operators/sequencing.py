@@ -12,9 +12,10 @@ id. A bucket holds at most ``2 ** block_bits`` rows. A second, much smaller wind
 bucket summaries of hot members supplies each bucket's offset, its group total and the
 carried value of the next bucket's first row. The result equals the plain window exactly.
 
-The hot-member list is found with a partial aggregate and capped at ``max_hot_keys`` entries
-(the largest members), so it is a bounded list that travels inside the plan as an ``IN``
-set; members beyond the cap are smaller than every listed one.
+The hot members are found with a partial aggregate and travel inside the plan as an ``IN``
+set. That list is short without being cut: where very many members exceed the threshold, it
+rises to an even share of all rows (one in ``max_hot_keys``), which fewer than ``max_hot_keys``
+members can exceed. A member below an even share is no larger than an ordinary task.
 """
 
 from __future__ import annotations
@@ -51,22 +52,25 @@ def find_hot_keys(
     threshold: int = DEFAULT_HOT_THRESHOLD,
     max_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> HotKeys:
-    """Largest groups of ``df`` by ``key`` with more than ``threshold`` rows.
+    """Groups of ``df`` by ``key`` with more than ``threshold`` rows.
 
-    A partial aggregate per key, then at most ``max_keys`` keys reach the driver.
+    If there are more than ``max_keys`` of them, those with more than an even share of all rows.
     """
-    rows = (
-        df.groupBy(key)
-        .count()
-        .filter(F.col("count") > threshold)
-        .orderBy(F.desc("count"))
-        .limit(max_keys)
-        .collect()
-    )
+    counts = df.groupBy(key).count()
+    rows = counts.filter(F.col("count") > threshold).limit(max_keys + 1).collect()
+    if len(rows) > max_keys:
+        rows = counts.filter(F.col("count") > uneven_size(df, threshold, max_keys)).collect()
     keys = tuple(sorted(str(r[key]) for r in rows if r[key] is not None))
     return HotKeys(keys=keys, null_hot=any(r[key] is None for r in rows))
 
 
+def uneven_size(
+    df: DataFrame, threshold: int = DEFAULT_HOT_THRESHOLD, max_keys: int = DEFAULT_MAX_HOT_KEYS
+) -> int:
+    """The row count, ``threshold`` at least, that fewer than ``max_keys`` groups can exceed."""
+    return max(threshold, df.count() // max_keys)
+
+
 def _is_hot(key: Column, hot: HotKeys) -> Column:
     cond = F.lit(False)
     if hot.keys:

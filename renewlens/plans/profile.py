@@ -12,7 +12,9 @@ from renewlens.operators import profile as P
 from renewlens.operators import quality as Q
 from renewlens.operators import sharing
 from renewlens.operators.addresses import repair_addresses
-from renewlens.plans.history import cleaned_history, history_hot_keys, normalized_history, run_date
+from renewlens.operators.sequencing import HotKeys
+from renewlens.operators.terms import normalize_history
+from renewlens.plans.history import cleaned_history, history_hot_keys, run_date
 from renewlens.sources import read_table
 from renewlens.sources.writers import write_table
 
@@ -68,16 +70,26 @@ def household_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def surrogate_member_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized terms with stand-in ids for terms lacking a member id."""
-    normalized, _ = normalized_history(spark, tables_dir)
-    return P.surrogate_member_ids(normalized)
+    return _terms_with_ids(cleaned_history(spark, tables_dir))[0]
+
+
+def _terms_with_ids(clean: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Normalized terms with stand-in ids, and the members with very many of them."""
+    stand_ins, hot = P.stand_in_ids(clean)
+    return P.surrogate_member_ids(normalize_history(clean), stand_ins), hot
+
+
+def sequenced_profile_terms(clean: DataFrame, as_of: dt.date) -> DataFrame:
+    """The sequenced terms of the profile, from the cleaned export, which is read twice."""
+    terms, hot = _terms_with_ids(clean)
+    return P.profile_term_sequence(terms, as_of, hot)
 
 
 def profile_term_sequence(
     spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
     """Every normalized term with stand-in ids, sequenced for the profile."""
-    normalized, hot = normalized_history(spark, tables_dir)
-    return P.profile_term_sequence(P.surrogate_member_ids(normalized), run_date(as_of), hot)
+    return sequenced_profile_terms(cleaned_history(spark, tables_dir), run_date(as_of))
 
 
 def latest_membership(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -161,12 +173,12 @@ def children_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_term_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    normalized, _ = normalized_history(spark, tables_dir)
+    normalized = normalize_history(cleaned_history(spark, tables_dir))
     return Q.term_key_audit(normalized)
 
 
 def duplicate_term_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    normalized, _ = normalized_history(spark, tables_dir)
+    normalized = normalize_history(cleaned_history(spark, tables_dir))
     return Q.duplicate_term_pairs(normalized)
 
 

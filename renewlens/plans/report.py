@@ -18,10 +18,11 @@ from renewlens.operators.terms import (
     REPORT_START,
     classify_report,
     eligible_report_terms,
+    normalize_history,
     sequence_terms,
     term_sequence_columns,
 )
-from renewlens.plans.history import normalized_history, run_date
+from renewlens.plans.history import cleaned_history, normalized_history, run_date
 from renewlens.plans.ingest import load_terms
 from renewlens.plans.streams import new_state_dir
 from renewlens.sources import read_table
@@ -45,8 +46,7 @@ def history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gifted terms relabelled ``CEAP`` and repeated terms dropped."""
-    normalized, _ = normalized_history(spark, tables_dir)
-    return normalized
+    return normalize_history(cleaned_history(spark, tables_dir))
 
 
 def term_sequence(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

@@ -14,18 +14,20 @@ import os
 import uuid
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewlens.operators import merge as M
 from renewlens.operators import profile as P
-from renewlens.operators.sequencing import find_hot_keys
 from renewlens.operators.terms import clean_history, normalize_history
 from renewlens.plans.history import run_date
+from renewlens.plans.profile import sequenced_profile_terms
 from renewlens.session import checkpoint_root
 from renewlens.sources import read_table
 from renewlens.sources import versions as V
 from renewlens.sources.readers import table_path
+from renewlens.sources.writers import split_table
 from renewlens.streaming import exports as S
 from renewlens.streaming.lapses import standing_lapses, start_lapse_report
 
@@ -93,27 +95,35 @@ def lapse_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standing_lapses(spark, out)
 
 
+def _merge_batch(
+    spark: SparkSession, state_dir: str, version: V.Version | None, batch: DataFrame, mark: dict[str, str]
+) -> V.Version:
+    """Commit the version after ``version``, with the terms of one export batch merged in."""
+    if version is None:
+        return V.commit(normalize_history(batch), state_dir, 1, key="member_id", notes=mark)
+    touched = V.buckets_of(batch, "member_id")
+    terms = M.merge_term_batch(V.read(spark, state_dir, version, touched), batch)
+    keep = {b: f for b, f in version.folders.items() if b not in touched}
+    return V.commit(terms, state_dir, version.number + 1, keep, "member_id", {**version.notes, **mark})
+
+
 def run_history_batch_merge(spark: SparkSession, clean: DataFrame, state_dir: str) -> DataFrame:
     """Merge the export's batches, in date order, into the stored normalized terms.
 
     The stored table remembers each merged export date with a fingerprint of its rows. A date
-    that is new, came late or has other rows than before is merged; the rest is skipped. Terms
-    lie in buckets by member, and a merge reads and rewrites only the buckets of its members.
+    that is new, came late or has other rows than before is merged; the rest is skipped. The rows
+    to merge are first split by date, in a folder that goes with the run, so the export is not
+    read again for each date. Terms lie in buckets by member, and a merge reads and rewrites only
+    the buckets of its members.
     """
     version = V.newest(spark, state_dir)
-    for day, mark in sorted(M.batch_fingerprints(clean).items()):
-        merged = version.notes if version else {}
-        if merged.get(day) == mark:
-            continue
-        on_day = F.to_date("exported_at").eqNullSafe(F.lit(None if day == "undated" else day).cast("date"))
-        batch = clean.filter(on_day)
-        if version is None:
-            version = V.commit(normalize_history(batch), state_dir, 1, key="member_id", notes={day: mark})
-            continue
-        touched = V.buckets_of(batch, "member_id")
-        terms = M.merge_term_batch(V.read(spark, state_dir, version, touched), batch)
-        keep = {b: f for b, f in version.folders.items() if b not in touched}
-        version = V.commit(terms, state_dir, version.number + 1, keep, "member_id", {**merged, day: mark})
+    merged = version.notes if version else {}
+    fresh = {day: mark for day, mark in sorted(M.batch_fingerprints(clean).items()) if merged.get(day) != mark}
+    if fresh:
+        batches = clean.withColumn("_day", M.export_day()).filter(F.col("_day").isin(list(fresh)))
+        with split_table(batches, "_day", f"{state_dir}/batches-{uuid.uuid4().hex}") as batch_of:
+            for day, mark in fresh.items():
+                version = _merge_batch(spark, state_dir, version, batch_of(day), {day: mark})
     return V.read(spark, state_dir, version) if version else normalize_history(clean)
 
 
@@ -127,8 +137,7 @@ def history_batch_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_parts(tables: Mapping[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
     """The per-member inputs of the profile, from the eight raw exports."""
     clean = clean_history(tables["membership_history"])
-    hot = find_hot_keys(clean.select("member_id"), "member_id")
-    seq = P.profile_term_sequence(P.surrogate_member_ids(normalize_history(clean)), as_of, hot)
+    seq = sequenced_profile_terms(clean, as_of)
     return {
         "addresses": P.correct_addresses(
             P.enrich_addresses(tables["member_addresses"], tables["postal_areas"]), tables["address_fixes"]
@@ -150,9 +159,18 @@ def run_member_profile_upsert(
     They replace the stored ones, members no longer produced are removed, and only the buckets
     of changed members are rewritten. Fingerprints are committed after the profile of the same
     version; if they are missing (a run stopped in between), the profile is built anew. With no
-    change, nothing is written.
+    change, nothing is written. The per-member inputs serve both steps, so they are kept on disk
+    until the end.
     """
-    parts = profile_parts(tables, run_date(as_of))
+    parts = {n: p.persist(StorageLevel.DISK_ONLY) for n, p in profile_parts(tables, run_date(as_of)).items()}
+    try:
+        return _upsert_profiles(spark, parts, state_dir)
+    finally:
+        for part in parts.values():
+            part.unpersist()
+
+
+def _upsert_profiles(spark: SparkSession, parts: Mapping[str, DataFrame], state_dir: str) -> DataFrame:
     fingerprints = M.member_fingerprints(parts).filter(F.col("member_id").isNotNull())
     profile_dir, fp_dir = os.path.join(state_dir, "profile"), os.path.join(state_dir, "fingerprints")
     version, marks = V.newest(spark, profile_dir), V.newest(spark, fp_dir)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -56,3 +58,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
+
+
+@contextmanager
+def split_table(df: DataFrame, by: str, folder: str) -> Iterator[Callable[[str], DataFrame]]:
+    """Split ``df`` once by a text column of few values; gives a function from a value to its rows.
+
+    The rows, without that column, lie in the new ``folder`` until the block ends.
+    """
+    spark = df.sparkSession
+    df.write.partitionBy(by).parquet(folder)
+    schema = df.drop(by).schema
+    try:
+        yield lambda value: spark.read.schema(schema).parquet(f"{folder}/{by}={value}")
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -12,7 +12,7 @@ committed batch.
   history, which a streaming aggregate cannot express, so each batch runs the batch plan in
   ``foreachBatch``. A replayed batch is recognised by its id and writes nothing twice.
 * ``start_donation_totals`` drops gift copies with streaming de-duplication on ``gift_id``
-  (state holds the ids seen, in the state store) and keeps per-member totals as a streaming
+  (state holds the ids seen, in a state store on disk) and keeps per-member totals as a streaming
   aggregate; each batch publishes the full table of totals.
 
 Published tables have a version for each batch id; readers take the newest committed one.
@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +43,23 @@ from renewlens.sources import versions as V
 from renewlens.sources.schemas import TABLES
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting for the time of a query's start, when the query takes its own copy."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def read_export_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -155,7 +174,8 @@ def start_donation_totals(
     """Keep lifetime totals per member as gift records stream in.
 
     A ``gift_id`` seen in any earlier batch adds nothing. After each batch the full table of
-    totals is published as a new version of ``out_dir``.
+    totals is published as a new version of ``out_dir``. The ids seen grow with the gifts, so the
+    state lies in RocksDB; a checkpoint made with another store goes on with that one.
     """
     gifts = read_export_stream(spark, source, "donations", files_per_batch).dropDuplicates(["gift_id"])
     totals = gift_totals(gifts)
@@ -169,7 +189,8 @@ def start_donation_totals(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+        return writer.start()
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
