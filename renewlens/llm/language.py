@@ -10,6 +10,7 @@ own, answered by how likely its trigrams are in each.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -29,6 +30,9 @@ FEATURES = 2048
 PER_LANGUAGE = 1500
 """Labelled documents that training takes of each language."""
 
+AT_ONCE = 8
+"""Machines fitted side by side. Each reads a small sample, too little to fill a cluster."""
+
 BLOCK_BYTES = 1 << 19
 """Text that one step reads. Its vectors take several times that."""
 
@@ -92,15 +96,21 @@ class Votes:
 
 
 def _train(rows: DataFrame, label: str, classes: list[str]) -> Votes:
-    out = Votes(classes)
-    machine = LinearSVC(maxIter=20, regParam=1e-4, standardization=False)
-    for one, two in combinations(range(len(classes)), 2):
-        pair = rows.where(F.col(label).isin(classes[one], classes[two]))
-        fit = machine.fit(pair.select("features", (F.col(label) == classes[two]).cast("double").alias("label")))
-        out.pairs.append((one, two))
-        out.weights = np.column_stack([out.weights, fit.coefficients.toArray().astype(np.float32)])
-        out.biases = np.append(out.biases, fit.intercept)
-    return out
+    """Fit one machine for each pair of classes, ``AT_ONCE`` at a time."""
+
+    def fit(pair: tuple[int, int]) -> tuple[np.ndarray, float]:
+        one, two = classes[pair[0]], classes[pair[1]]
+        both = rows.where(F.col(label).isin(one, two))
+        machine = LinearSVC(maxIter=20, regParam=1e-4, standardization=False)
+        found = machine.fit(both.select("features", (F.col(label) == two).cast("double").alias("label")))
+        return found.coefficients.toArray().astype(np.float32), found.intercept
+
+    pairs = list(combinations(range(len(classes)), 2))
+    if not pairs:
+        return Votes(classes)
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        weights, biases = zip(*pool.map(fit, pairs), strict=True)
+    return Votes(classes, pairs, np.column_stack(weights), np.array(biases))
 
 
 @dataclass
