@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -203,7 +204,9 @@ def stand_in_ids(
     days = sorted(r["joined_date"] for r in found if r["joined_date"] is not None)
     ids = {d: f"NA-{i:03d}" for i, d in enumerate(days, 1)}
     hot = {r["member_id"] or ids.get(r["joined_date"]) for r in found if r["count"] > least}
-    lookup = clean.sparkSession.createDataFrame(list(ids.items()), "_na_date date, _na_id string")
+    spark, schema = clean.sparkSession, pa.schema({"_na_date": pa.date32(), "_na_id": pa.string()})
+    table = pa.table([list(ids), list(ids.values())], schema=schema)
+    lookup = spark.createDataFrame(table) if ids else spark.createDataFrame([], "_na_date date, _na_id string")
     return lookup, HotKeys(tuple(sorted(hot - {None})), null_hot=None in hot)
 
 
