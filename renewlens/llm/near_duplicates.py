@@ -24,6 +24,8 @@ most keys with; further pairs only where that leaves a group in several componen
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +77,7 @@ more keys meet, the fewer groups are found several times."""
 
 MIN_PARTS = 16
 SLICES = 8
-"""Keys of a part are sorted in so many turns, to need less memory."""
+"""Keys of a part meet in so many turns, to need less memory. Only groups not seen before are kept."""
 
 MEMBERS = 1024
 """Members of a group in one row; larger groups take several rows."""
@@ -202,16 +204,17 @@ def _propose(docs: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
     Keys are shuffled packed, thousands to a row. Of equal sets that one task reads together
     only one sends keys.
     """
+    schema = StructType([StructField(x, LongType()) for x in ("part", "turn")] + [StructField(x, BinaryType()) for x in ("keys", "ids")])
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys, ids = (np.concatenate(x) for x in zip(*held, strict=True))
-        part = (keys % np.uint64(parts)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
+        place = (keys % np.uint64(parts * SLICES)).astype(np.int32)
+        order = np.argsort(place, kind="stable")
         keys, ids = keys[order], ids[order]
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        rows = [i for i in range(parts) if cuts[i] < cuts[i + 1]]
+        cuts = np.searchsorted(place[order], np.arange(parts * SLICES + 1))
+        rows = np.flatnonzero(cuts[:-1] < cuts[1:])
         binary = [pa.array([x[cuts[i] : cuts[i + 1]].tobytes() for i in rows], pa.binary()) for x in (keys, ids)]
-        return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *binary], ["part", "keys", "ids"])
+        return pa.RecordBatch.from_arrays([pa.array(rows % parts), pa.array(rows // parts), *binary], schema.names)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count, seen = [], 0, set()
@@ -234,42 +237,57 @@ def _propose(docs: DataFrame, parts: int, common: np.ndarray) -> DataFrame:
         if count:
             yield packed(held)
 
-    def meet(table: pa.Table) -> pa.Table:
-        packs = [[np.frombuffer(x.as_buffer(), kind) for x in table.column(c)] for c, kind in (("keys", np.uint64), ("ids", np.int64))]
-        shared = []
-        for turn in range(SLICES):
-            own = [k // np.uint64(parts) % np.uint64(SLICES) == turn for k in packs[0]]
-            keys, ids = (np.concatenate([x[mask] for x, mask in zip(pack, own, strict=True)]) for pack in packs)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(batch.column("part").to_pylist(), batch.column("turn").to_pylist(), batch.column("keys"), batch.column("ids"), strict=True)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in groupby(rows(batches), itemgetter(0)):
+            yield groups(part)
+
+    def groups(part: Iterator[tuple]) -> pa.RecordBatch:
+        named, sized, joined, known = [], [], [], np.zeros(0, np.uint64)
+        for _, packs in groupby(part, itemgetter(1)):
+            packs = [(np.frombuffer(k.as_buffer(), np.uint64), np.frombuffer(i.as_buffer(), np.int64)) for _, _, k, i in packs]
+            keys, ids = (np.concatenate(x) for x in zip(*packs, strict=True))
+            del packs
             order = np.argsort(keys)
             keys = keys[order]
             same = keys[1:] == keys[:-1]
             held = np.append(same, False) | np.append([False], same) if len(keys) else np.zeros(0, bool)
-            shared.append((keys[held], ids[order][held]))
-        keys, ids = (np.concatenate(x) for x in zip(*shared, strict=True))
-        group = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
-        order = np.lexsort((ids, group))
-        group, ids = group[order], ids[order]
-        new = np.ones(len(ids), bool)
-        new[1:] = (ids[1:] != ids[:-1]) | (group[1:] != group[:-1])
-        group, ids = group[new], ids[new]
-        counts = np.bincount(group) if len(group) else np.zeros(0, np.int64)
-        total = np.concatenate([[np.uint64(0)], np.cumsum(mix(ids.astype(np.uint64)), dtype=np.uint64)])
-        ends = np.cumsum(counts)
-        name = total[ends] - total[ends - counts]
-        _, first, keys_of = np.unique(name, return_index=True, return_counts=True)
-        weight = np.zeros(len(counts), np.int64)
-        weight[first] = keys_of
-        kept = (weight > 0) & (counts > 1)
-        rows = -(-counts[kept] // MEMBERS)
-        sizes = np.full(rows.sum(), MEMBERS)
-        sizes[np.cumsum(rows) - 1] = counts[kept] - (rows - 1) * MEMBERS
+            keys, ids = keys[held], ids[order][held]
+            group = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
+            order = np.lexsort((ids, group))
+            group, ids = group[order], ids[order]
+            new = np.ones(len(ids), bool)
+            new[1:] = (ids[1:] != ids[:-1]) | (group[1:] != group[:-1])
+            group, ids = group[new], ids[new]
+            counts = np.bincount(group) if len(group) else np.zeros(0, np.int64)
+            total = np.concatenate([[np.uint64(0)], np.cumsum(mix(ids.astype(np.uint64)), dtype=np.uint64)])
+            ends = np.cumsum(counts)
+            name = total[ends] - total[ends - counts]
+            names, first, keys_of = np.unique(name, return_index=True, return_counts=True)
+            fresh = np.zeros(len(counts), bool)
+            fresh[first] = ~np.isin(names, known)
+            fresh &= counts > 1
+            known = np.concatenate([known, name[fresh]])
+            named.append((names, keys_of))
+            sized.append(counts[fresh])
+            joined.append(ids[fresh[group]])
+        names, keys_of = (np.concatenate(x) for x in zip(*named, strict=True))
+        names, of = np.unique(names, return_inverse=True)
+        weight = np.bincount(of, keys_of, len(names)).astype(np.int64)[np.searchsorted(names, known)]
+        counts = np.concatenate(sized)
+        cuts = -(-counts // MEMBERS)
+        sizes = np.full(cuts.sum(), MEMBERS)
+        sizes[np.cumsum(cuts) - 1] = counts - (cuts - 1) * MEMBERS
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        members = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[kept[group]]))
-        return pa.table({"name": np.repeat(name[kept].view(np.int64), rows), "weight": np.repeat(weight[kept], rows), "members": members})
+        members = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(joined)))
+        columns = [pa.array(np.repeat(known.view(np.int64), cuts)), pa.array(np.repeat(weight, cuts)), members]
+        return pa.RecordBatch.from_arrays(columns, ["name", "weight", "members"])
 
-    schema = StructType([StructField("part", LongType()), StructField("keys", BinaryType()), StructField("ids", BinaryType())])
-    sent = docs.select("doc_id", "text").mapInArrow(send, schema)
-    return sent.groupBy("part").applyInArrow(meet, "name long, weight long, members array<long>")
+    sent = docs.select("doc_id", "text").mapInArrow(send, schema).repartition("part").sortWithinPartitions("part", "turn")
+    return sent.mapInArrow(meet, "name long, weight long, members array<long>")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -309,6 +327,17 @@ def _possible(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return joined.mapInArrow(keep, "a long, b long").distinct()
 
 
+def _by_hub(placed: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Groups with members in several components, those of one hub united.
+
+    Similar documents share many keys, each with a slightly different group. United, they meet
+    once and not once for each key.
+    """
+    mixed = placed.groupBy("name").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    named = mixed.join(hubs, "name").select("name", F.xxhash64("hub").alias("united"))
+    return placed.join(named, "name").select(F.col("united").alias("name"), "doc", "component").distinct()
+
+
 def _in_blocks(placed: DataFrame) -> DataFrame:
     """Cut groups of over ``BLOCK_DOCS`` members into blocks, and make each two blocks a group.
 
@@ -381,20 +410,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = stored(members.join(several, "name"), f"{folder}/members")
     shares = members.groupBy("doc").agg(F.sum(F.expr("weight * (n - 1)")).alias("shares"))
     ranked = members.join(shares, "doc")
-    hubs = ranked.groupBy("name").agg(F.expr("max_by(doc, struct(shares, -doc))").alias("hub"))
+    hubs = stored(ranked.groupBy("name").agg(F.expr("max_by(doc, struct(shares, -doc))").alias("hub")), f"{folder}/hubs")
     stars = members.join(hubs, "name").where("doc != hub").groupBy("doc", "hub").agg(F.sum("weight").alias("weight"))
     stars = stars.groupBy(F.col("doc").alias("a")).agg(F.expr("max_by(hub, struct(weight, -hub))").alias("b"))
     equal = copies.where("doc_id != copy_of").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     known = full.join(copies.where("doc_id = copy_of").select("doc_id").distinct(), "doc_id", "left_semi")
     known = known.select(F.col("doc_id").alias("doc"), "n_shingles", "bins")
     stars = _possible(stars, known)
-    links = stored(_linked(sources, stored(stars, f"{folder}/hubs")), f"{folder}/stars").union(equal)
+    links = stored(_linked(sources, stored(stars, f"{folder}/spokes")), f"{folder}/stars").union(equal)
 
     found = components(links)
     placed = members.join(found.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.select("name", "doc", F.coalesce("component", "doc").alias("component"))
-    mixed = placed.groupBy("name").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    cut = stored(_in_blocks(placed.join(mixed.select("name"), "name")), f"{folder}/apart")
+    cut = stored(_in_blocks(_by_hub(placed, hubs)), f"{folder}/apart")
     apart = cut.join(known, "doc").groupBy(F.expr(f"pmod(name, {1 + cut.count() // GROUP_ROWS})"))
     pairs = apart.applyInArrow(_across, "a long, b long").distinct()
     more = stored(_linked(sources, stored(pairs, f"{folder}/pairs")), f"{folder}/links")

@@ -108,6 +108,19 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {tuple(r) for r in pairs.collect()} == set(combinations(range(30), 2))
 
 
+def test_similar_documents_meet_once_and_not_for_each_key(spark):
+    # 30 groups, as of so many keys, that all hold documents 0 to 5; made up. The last has one component.
+    rows = [(g, d, d % 3) for g in range(30) for d in [*range(6), 10 + g]] + [(30, 50, 50), (30, 51, 50)]
+    placed = spark.createDataFrame(rows, "name long, doc long, component long")
+    hubs = spark.createDataFrame([(g, g // 15) for g in range(31)], "name long, hub long")
+    united = near_duplicates._by_hub(placed, hubs)
+    known = united.selectExpr("*", "-1L as block", "10L as n_shingles", f"cast(repeat('a', {near_duplicates.BINS}) as binary) as bins")
+    pairs = known.groupBy("name").applyInArrow(near_duplicates._across, "a long, b long").collect()
+    apart = {(a, b) for g, a, x in rows for h, b, y in rows if g == h and a < b and x != y}
+    assert apart <= {(r.a, r.b) for r in pairs}
+    assert sum((r.a, r.b) == (0, 1) for r in pairs) == 2
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 40), (41, 41)], "a long, b long")
     assert {tuple(r) for r in components(edges).collect()} == {*((i, 0) for i in range(31)), (40, 40), (50, 40)}
