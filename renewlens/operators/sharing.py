@@ -57,8 +57,12 @@ def deidentified_profile(profile: DataFrame, secret: str) -> DataFrame:
 
 
 def _scaled(members: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Values with mean 0 and standard deviation 1; a constant one becomes 0."""
+    """Values with mean 0 and standard deviation 1; a constant one becomes 0.
+
+    The raw values are kept first, so that ``members`` is worked out once and not again for each use.
+    """
     raw = members.select("member_id", *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in values.items()))
+    raw = raw.checkpoint(eager=True)
     found = raw.agg(*(f(n).alias(f"{n}_{f.__name__}") for n in values for f in (F.avg, F.stddev_pop))).first()
 
     def scale(name: str) -> Column:
@@ -87,7 +91,7 @@ def member_segments(profile: DataFrame, k: int = SEGMENTS) -> DataFrame:
         "programmes": programmes,
     }
     values = {n: F.log1p(c.cast("double")) for n, c in logs.items()} | {"punctual": F.col("percent_ontime")}
-    members = _scaled(one_row_per_member(profile), values).checkpoint(eager=True)
+    members = _scaled(one_row_per_member(profile), values)
     points = members.groupBy(*values).agg(F.count("*").cast("double").alias("w")).checkpoint(eager=True)
     if len(points.take(k + 1)) <= k:
         placed = points.withColumn("cluster", F.row_number().over(Window.orderBy(*values)))

@@ -124,3 +124,16 @@ def test_segments_find_separate_groups(spark):
     assert [found[i] for i in range(len(truth))] == [k + 1 for k in truth]
     few = sharing.member_segments(_profiles(spark, [points[0]] * 3 + [points[-1]]), 5).collect()
     assert sorted(r.segment for r in few) == [1, 1, 1, 2]
+
+
+def test_segments_work_profiles_out_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = _profiles(spark, [(n % 9, None, n % 3, 0.5) for n in range(60)])
+    assert len(sharing.member_segments(table.mapInArrow(counted, table.schema), 3).collect()) == 60
+    assert read.value == 60
