@@ -177,7 +177,16 @@ class WordTokenizer:
         self.pattern = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.special_ids = list(special.values())
         self.printable = _printable()
-        self.words: dict[int, tuple[int, ...]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start an empty table of words, in the order of their hashes, ``keys``.
+
+        Word i has ``sizes[i]`` ids, which begin at ``ids[places[i]]``. Arrays take a tenth of the
+        memory that objects for each word would.
+        """
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.sizes, self.places = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _normal(self, text: str) -> str:
         if "<" in text:
@@ -189,6 +198,25 @@ class WordTokenizer:
             return (self.special_ids[ord(word[0]) - _SURROGATE],)
         return self.automaton.encode(word if word.isascii() and word.isprintable() else "".join(map(self.printable.get, word.encode())))
 
+    def _rows(self, text: str, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the table has each word of ``text``, given by ascending hashes; new ones are added."""
+        if len(self.keys) > KEPT:
+            self._forget()
+        at = np.searchsorted(self.keys, keys)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == keys[known]
+        new = np.flatnonzero(~known)
+        if not len(new):
+            return at
+        found = [self._word(text[a:b]) for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        places = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
+        self.keys = np.insert(self.keys, at[new], keys[new])
+        self.sizes = np.insert(self.sizes, at[new], sizes)
+        self.places = np.insert(self.places, at[new], places)
+        return np.searchsorted(self.keys, keys)
+
     def encode(self, texts: list[str]) -> Encoded:
         """Token ids of whole texts; each distinct word runs through the automaton once."""
         normal = [self._normal(t) for t in texts]
@@ -198,21 +226,12 @@ class WordTokenizer:
         classes, values = _characters()
         hashes = hash_spans(points, starts, ends, values)
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.words) > KEPT:
-            self.words.clear()
-        found = []
-        for key, a, b in zip(keys.tolist(), starts[first].tolist(), ends[first].tolist(), strict=True):
-            ids = self.words.get(key)
-            if ids is None:
-                ids = self.words[key] = self._word(joined[a:b])
-            found.append(ids)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        count = sizes[which]
-        total = np.concatenate([[0], np.cumsum(count)])
-        shift = (np.cumsum(sizes) - sizes)[which] - total[:-1]
+        rows = self._rows(joined, keys, starts[first], ends[first])[which]
+        count = self.sizes[rows]
+        total = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])
+        shift = self.places[rows] - total[:-1]
         edges = np.cumsum([0, *(len(t) + 1 for t in normal)])
-        return Encoded(flat[np.repeat(shift, count) + np.arange(total[-1])], total[np.searchsorted(starts, edges)])
+        return Encoded(self.ids[np.repeat(shift, count) + np.arange(total[-1])], total[np.searchsorted(starts, edges)])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' labels with blanks between, as the library decodes without a decoder."""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from renewlens.llm import decontamination, encoding, line_dedup, near_duplicates, neighbours, token_counts
+from renewlens.llm.bpe import WordTokenizer
 from renewlens.llm.texts import hash_spans
 
 
@@ -114,3 +116,17 @@ def test_neighbours_are_found_at_the_usual_share(spark):
     near = {(r.query_id, r.vec_id) for r in found}
     best = [(q, i) for q in range(0, 2000, 20) for i in [i for i in np.argsort(-(values @ values[q]), kind="stable") if i != q][:20]]
     assert len(found) == len(best) and sum(x in near for x in best) >= 0.9 * len(best)
+
+
+def test_a_tokenizer_keeps_many_words_in_little_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    first, words = WordTokenizer(path), WordTokenizer(path)
+    text = " ".join("".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(60_000))  # made up
+    ids = first.encode([text]).ids
+    words.automaton = first.automaton  # with all the arcs that the text needs
+    tracemalloc.start()
+    try:
+        assert np.array_equal(words.encode([text]).ids, ids)
+        assert tracemalloc.get_traced_memory()[0] < 60 * 60_000
+    finally:
+        tracemalloc.stop()
