@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,26 +39,17 @@ def batch_fingerprints(clean: DataFrame) -> dict[str, str]:
 def member_fingerprints(parts: Mapping[str, DataFrame]) -> DataFrame:
     """One order-independent fingerprint per member over its rows in every input.
 
-    Each input contributes, per member, the number of its rows and the sum of a 64-bit hash
-    of each whole row (summed as a wide decimal, so repeated rows count and nothing
-    overflows). Both are partial aggregates, so a member with very many rows is combined
-    map-side and never gathered in one task.
+    It is made of the number of a member's rows and the sum of a 64-bit hash of each whole row
+    (summed as a wide decimal, so repeated rows count and nothing overflows). Hashes of all
+    inputs are shuffled together, once, and summed before that, so a member with very many rows
+    is never gathered in one task.
     """
-    per_part = []
-    for name, df in parts.items():
-        cols = [F.col(c) for c in df.columns]
-        per_part.append(
-            df.groupBy("member_id").agg(
-                F.sum(F.xxhash64(F.lit(name), *cols).cast("decimal(38,0)")).alias("_h"),
-                F.count(F.lit(1)).alias("_n"),
-            )
-        )
-    union = per_part[0]
-    for p in per_part[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("member_id").agg(
-        F.sum("_h").cast("string").alias("_hash"), F.sum("_n").alias("_rows")
-    ).select("member_id", F.concat_ws(":", "_hash", F.col("_rows").cast("string")).alias("fingerprint"))
+    hashes = [
+        df.select("member_id", F.xxhash64(F.lit(name), *df.columns).cast("decimal(38,0)").alias("_h"))
+        for name, df in parts.items()
+    ]
+    marks = reduce(DataFrame.unionByName, hashes).groupBy("member_id").agg(F.sum("_h").alias("_h"), F.count("*").alias("_n"))
+    return marks.select("member_id", F.concat_ws(":", F.col("_h").cast("string"), F.col("_n").cast("string")).alias("fingerprint"))
 
 
 def changed_members(before: DataFrame, after: DataFrame) -> DataFrame:

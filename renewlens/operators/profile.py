@@ -174,9 +174,10 @@ def household_age_bands(children: DataFrame) -> DataFrame:
     """Children per age band at each member's latest listed term (rows repeated count again).
 
     Counts per member and term date come first (a partial aggregate); the latest date's
-    counts are then picked per member with ``max_by``, so no window spans a household.
+    counts are then picked per member with ``max_by``, so no window spans a household. It passes
+    over null dates; members with no other are dropped last, so that each date is parsed once.
     """
-    rows = with_member_id(children).withColumn("_d", parse_mdyy("expires_on")).filter(F.col("_d").isNotNull())
+    rows = with_member_id(children).withColumn("_d", parse_mdyy("expires_on"))
     age = F.col("child_age")
     per_date = rows.groupBy("member_id", "_d").agg(
         *[F.count_if(_band(age, lo, hi)).alias(name) for name, (lo, hi) in AGE_BANDS.items()],
@@ -184,7 +185,7 @@ def household_age_bands(children: DataFrame) -> DataFrame:
     )
     picked = per_date.groupBy("member_id").agg(
         F.max_by(F.struct(*HOUSEHOLD_COLUMNS), F.col("_d")).alias("_c")
-    )
+    ).filter(F.col("_c").isNotNull())
     return picked.select("member_id", *[F.col(f"_c.{c}").cast("long").alias(c) for c in HOUSEHOLD_COLUMNS])
 
 

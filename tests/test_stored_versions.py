@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows, spark_rows, tables_dir
 
+from renewlens.operators.merge import member_fingerprints
 from renewlens.operators.terms import clean_history, normalize_history
 from renewlens.plans import streams as S
 from renewlens.sources import read_table
@@ -80,3 +81,12 @@ def test_a_repeated_version_number_changes_nothing(spark):
     with pytest.raises(RuntimeError, match="another job"):
         V.commit(spark.range(9), state, 4)
     assert V.read(spark, state, V.newest(spark, state)).count() == 3
+
+
+def test_fingerprints_of_all_inputs_are_shuffled_once(spark):
+    one = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "member_id string, x int")
+    two = spark.createDataFrame([("b", "y"), ("c", None)], "member_id string, y string")
+    marks = member_fingerprints({"one": one, "two": two})
+    assert marks._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = dict(map(tuple, marks.collect()))
+    assert {m: f.split(":")[1] for m, f in found.items()} == {"a": "2", "b": "2", "c": "1"}
