membership_roll_forward: count months from the ends of unbroken runs

Symptom: The job listed every paid month of every member, shuffled and sorted that list, and sorted it again for a second count, which fills a task's memory and spills once tables are large.
Evidence: On 1.9 million export rows, 1.7 million terms became 19 million member months; one task held 361 MB and the two sorts took 51 CPU seconds. Nothing spilled at this size yet.
Fix: Keep the longest term per member and first month, find where each unbroken run of months starts and ends, and count only those; running totals over the short table of months give the rest.
Effect: at 1 GB of input CPU 1937 -> 351 s, shuffle 4.86 -> 0.62 GB, spill 1.40 -> 0.00 GB, read 0.28 -> 0.21 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 940 -> 168 MB; at 6 GB of input CPU 9845 -> 1286 s, shuffle 30.61 -> 3.77 GB, spill 8.97 -> 0.00 GB, read 1.69 -> 1.28 GB, longest task 64 -> 24 s, peak JVM execution memory of a task 1745 -> 604 MB; with hot keys, at 1 GB of input CPU 1662 -> 359 s, shuffle 4.88 -> 0.61 GB, spill 1.41 -> 0.00 GB, read 0.28 -> 0.21 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -18,33 +18,42 @@ def membership_roll_forward(seq: DataFrame, as_of: dt.date) -> DataFrame:
     """Members at each month's start and end, and those who joined, returned or lapsed.
 
     A member is paid up on a month-end that lies between a term's purchase and its expiry.
-    Terms are first reduced to the distinct month-ends of each member, at most one per month
-    of the history, so a member with very many terms is combined before the shuffle.
+    Months are counted from the first and last of each unbroken run of them, so the months within
+    a term are never listed for a member. Of terms with the same first month the longest is kept,
+    so a member with very many terms is combined before the shuffle.
     """
     last = F.lit(last_day_of_prior_month(as_of))
-    start, end = F.last_day("renewal_date"), F.least(F.col("expiration_date"), last)
-    months = F.filter(F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("interval 1 month")), lambda m: F.last_day(m) <= end)
-    paid = seq.filter(F.col("member_id").isNotNull() & F.col("expiration_date").isNotNull() & (start <= end))
-    paid = paid.select("member_id", F.explode(months).alias("month")).distinct()
+    terms = seq.filter(F.col("member_id").isNotNull() & F.col("expiration_date").isNotNull()).select(
+        "member_id",
+        F.trunc("renewal_date", "month").alias("month"),
+        F.add_months(F.trunc(F.date_add(F.least("expiration_date", last), 1), "month"), -1).alias("until"),
+    )
+    paid = terms.filter("month <= until").groupBy("member_id", "month").agg(F.max("until").alias("until"))
     by_member = Window.partitionBy("member_id").orderBy("month")
-    before, after = F.lag("month").over(by_member), F.lead("month").over(by_member)
-    one = F.lit(1).cast("long")
-    events = paid.select("month", before.alias("before"), after.alias("after")).select(
+    runs = paid.select(
         "month",
-        F.add_months("month", 1).alias("next"),
-        F.when(F.col("before").isNull(), one).alias("joined"),
-        F.when(F.col("before") < F.add_months("month", -1), one).alias("returned"),
-        F.when(F.col("after").isNull() | (F.col("after") > F.add_months("month", 1)), one).alias("lapsed"),
+        F.add_months(F.max("until").over(by_member.rowsBetween(Window.unboundedPreceding, -1)), 1).alias("free_before"),
+        F.add_months(F.max("until").over(by_member.rowsBetween(Window.unboundedPreceding, 0)), 1).alias("free"),
+        F.lead("month").over(by_member).alias("after"),
     )
-    names = ["opening", "joined", "returned", "lapsed", "closing"]
-    counts = events.groupBy("month").agg(
-        F.count("joined").alias("joined"), F.count("returned").alias("returned"), F.count("*").alias("closing")
+    edges = runs.select(
+        F.when(F.col("free_before").isNull(), F.col("month")).alias("joined"),
+        F.when(F.col("month") > F.col("free_before"), F.col("month")).alias("returned"),
+        F.when(F.col("after").isNull() | (F.col("after") > F.col("free")), F.col("free")).alias("lapsed"),
     )
-    carried = events.groupBy(F.col("next").alias("month")).agg(F.count("*").alias("opening"), F.count("lapsed").alias("lapsed"))
-    span = F.sequence(F.min("month"), F.trunc(last, "month"), F.expr("interval 1 month"))
-    every = counts.agg(span.alias("months")).select(F.explode("months").alias("month"))
-    joined = every.join(counts, "month", "left").join(carried, "month", "left")
-    return joined.select(F.last_day("month").alias("month_end"), *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names])
+    names = ["joined", "returned", "lapsed"]
+    moves = edges.unpivot([], names, "move", "month").filter(F.col("month") <= last)
+    changes = moves.groupBy("month").agg(*[F.count_if(F.col("move") == n).alias(n) for n in names])
+
+    # one row per month from here on
+    by_month = Window.orderBy("month")
+    closing = F.sum(F.col("joined") + F.col("returned") - F.col("lapsed")).over(by_month)
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.trunc(last, "month"))
+    totals = changes.select("*", closing.alias("closing"), until.alias("until"))
+    every = totals.select("*", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("shown"))
+    every = every.withColumns({n: F.when(F.col("shown") == F.col("month"), F.col(n)).otherwise(0) for n in names})
+    opening = F.col("closing") - F.col("joined") - F.col("returned") + F.col("lapsed")
+    return every.select(F.last_day("shown").alias("month_end"), opening.alias("opening"), *names, "closing")
 
 
 def cohort_survival(seq: DataFrame, as_of: dt.date) -> DataFrame:

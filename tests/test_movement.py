@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from table_checks import assert_same_rows, spark_rows, tables_dir
 
+from renewlens.operators.movement import membership_roll_forward as roll_forward
 from renewlens.operators.rates import mature_terms
 from renewlens.plans import movement, report
 
@@ -52,6 +53,45 @@ def test_roll_forward(spark, scale):
     assert_same_rows(spark_rows(movement.membership_roll_forward(spark, tables_dir(scale), AS_OF)), want, scale)
 
 
+def test_roll_forward_counts_runs_of_months_from_one_reading(spark):
+    terms = [
+        ("a", "2019-01-31", "2019-06-30"),  # covers the next two
+        ("a", "2019-02-01", "2019-03-31"),
+        ("a", "2019-02-01", "2019-02-27"),
+        ("a", "2019-07-31", "2019-07-31"),  # goes on without a gap
+        ("a", "2019-09-30", "2019-10-30"),  # returns for one month-end
+        ("b", "2019-03-15", "2030-12-31"),
+        ("c", "2019-05-01", "2019-05-30"),  # never paid up on a month-end
+        ("c", None, "2019-05-31"),
+        ("c", "2019-05-01", None),
+        (None, "2018-01-01", "2019-12-31"),
+    ]
+    schema = "member_id string, renewal_date string, expiration_date string"
+    typed = spark.createDataFrame(terms * 2, schema).selectExpr("member_id", "date(renewal_date)", "date(expiration_date)")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    moves = roll_forward(typed.mapInArrow(counted, typed.schema), AS_OF)
+    found = [(r.month_end.month, *r[1:]) for r in moves.orderBy("month_end").collect()]
+    assert found == [
+        (1, 0, 1, 0, 0, 1),
+        (2, 1, 0, 0, 0, 1),
+        (3, 1, 1, 0, 0, 2),
+        *((month, 2, 0, 0, 0, 2) for month in (4, 5, 6, 7)),
+        (8, 2, 0, 0, 1, 1),
+        (9, 1, 0, 1, 0, 2),
+        (10, 2, 0, 0, 1, 1),
+        (11, 1, 0, 0, 0, 1),
+        (12, 1, 0, 0, 0, 1),
+    ]
+    assert read.value == len(terms) * 2
+    assert roll_forward(typed.filter("member_id is null"), AS_OF).count() == 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_cohort_survival(spark, scale):
     size, current = Counter(), Counter()
