deidentified_profile: work the member profile out once

Symptom: The job shuffled several times what it reads, as the member profile was worked out three times: for its rows and for each of two counts of rare combinations.
Evidence: Over 0.07 GB of input, 310 MB were written to shuffles and 562 MB read; the plan held 65 exchanges.
Fix: Keep the few columns needed per member in a checkpoint, count members per combination once, and decide on that short table which combinations lose their county or are left out. Spark still chooses how to join it, so nothing is broadcast that might grow.
Effect: at 1 GB of input CPU 1962 -> 1428 s, shuffle 3.12 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 706 -> 706 MB; at 6 GB of input CPU 7263 -> 4727 s, shuffle 19.86 -> 14.06 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.03 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 865 -> 865 MB; with hot keys, at 1 GB of input CPU 1700 -> 1389 s, shuffle 3.10 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -23,11 +23,9 @@ def one_row_per_member(profile: DataFrame) -> DataFrame:
     return profile.groupBy("member_id").agg(F.min("county").alias("county"), *(F.first(c).alias(c) for c in same))
 
 
-def _group_size(df: DataFrame) -> DataFrame:
-    """Add ``_size``, the number of rows equal in ``TRAITS``; nulls are equal."""
-    sizes = df.groupBy(*TRAITS).agg(F.count("*").alias("_size")).alias("g")
-    same = reduce(and_, (F.col(f"d.{c}").eqNullSafe(F.col(f"g.{c}")) for c in TRAITS))
-    return df.alias("d").join(sizes, same).select("d.*", "_size")
+def _group_size(groups: DataFrame) -> DataFrame:
+    """Add ``_size``, the number of members in all groups equal in ``TRAITS``; nulls are equal."""
+    return groups.withColumn("_size", F.sum("_members").over(Window.partitionBy(*TRAITS)))
 
 
 def deidentified_profile(profile: DataFrame, secret: str) -> DataFrame:
@@ -37,6 +35,10 @@ def deidentified_profile(profile: DataFrame, secret: str) -> DataFrame:
     and children left covers at least ``SMALLEST_GROUP`` members: in smaller groups the county
     is taken out first, and members still in a small group are left out. ``share_id`` depends on
     ``secret``, so nobody without it can work it out from a member id.
+
+    The members are kept in a checkpoint first, so that ``profile`` is worked out once. They are
+    counted per combination, and what becomes of a combination is then decided without them. The
+    checkpoint folder holds member ids, so it must not be shared with the analysts.
     """
     members = one_row_per_member(profile).withColumns(
         {
@@ -44,13 +46,18 @@ def deidentified_profile(profile: DataFrame, secret: str) -> DataFrame:
             for c, most in (("membership_year", MOST_YEARS), ("total_kids", MOST_KIDS))
         }
     )
-    coarse = _group_size(members).withColumn("county", F.when(F.col("_size") >= SMALLEST_GROUP, F.col("county")))
-    safe = _group_size(coarse.drop("_size")).filter(F.col("_size") >= SMALLEST_GROUP)
+    donor = F.when(F.col("number_of_donations") > 0, 1).otherwise(0).alias("donor")
+    members = members.select("member_id", *TRAITS, donor, *PROGRAMS.values(), "percent_ontime").checkpoint(eager=True)
+    groups = members.groupBy(*TRAITS).agg(F.count("*").alias("_members")).withColumn("_county", F.col("county"))
+    coarse = _group_size(groups).withColumn("county", F.when(F.col("_size") >= SMALLEST_GROUP, F.col("county")))
+    safe = _group_size(coarse).filter(F.col("_size") >= SMALLEST_GROUP)
+    listed = {"county": "_county"}
+    same = reduce(and_, (F.col(f"m.{c}").eqNullSafe(F.col(f"s.{listed.get(c, c)}")) for c in TRAITS))
     inner = F.sha2(F.concat(F.lit(secret), F.col("member_id")), 256)
-    return safe.select(
+    return members.alias("m").join(safe.alias("s"), same).select(
         F.sha2(F.concat(F.lit(secret), inner), 256).alias("share_id"),
-        *TRAITS,
-        F.when(F.col("number_of_donations") > 0, 1).otherwise(0).alias("donor"),
+        *[f"s.{c}" for c in TRAITS],
+        "donor",
         *PROGRAMS.values(),
         "percent_ontime",
     )

@@ -126,14 +126,31 @@ def test_segments_find_separate_groups(spark):
     assert sorted(r.segment for r in few) == [1, 1, 1, 2]
 
 
-def test_segments_work_profiles_out_once(spark):
-    read = spark.sparkContext.accumulator(0)
+def _counted(table):
+    """The table, and a counter of the rows that are read from it."""
+    read = table.sparkSession.sparkContext.accumulator(0)
 
-    def counted(batches):
+    def count(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
-    table = _profiles(spark, [(n % 9, None, n % 3, 0.5) for n in range(60)])
-    assert len(sharing.member_segments(table.mapInArrow(counted, table.schema), 3).collect()) == 60
+    return table.mapInArrow(count, table.schema), read
+
+
+def test_segments_work_profiles_out_once(spark):
+    table, read = _counted(_profiles(spark, [(n % 9, None, n % 3, 0.5) for n in range(60)]))
+    assert len(sharing.member_segments(table, 3).collect()) == 60
     assert read.value == 60
+
+
+def test_shared_profiles_are_worked_out_once(spark):
+    groups = [("A", "Family", 12, 5), ("B", "Family", 10, 4), (None, "Family", 11, 1), ("A", None, None, 6), ("A", "Gift", 1, 4)]
+    rows = [(i, *g[:3]) for i, g in enumerate(g for g in groups for _ in range(g[3]))]
+    traits = spark.createDataFrame(rows, "i int, county string, member_category string, membership_year long")
+    points = _profiles(spark, [(0, None, 7, 0.5)] * len(rows)).drop("county", "membership_year")
+    profiles = points.join(traits, points.member_id == traits.i).drop("i").selectExpr("*", "0L as number_of_donations")
+    table, read = _counted(profiles.union(profiles))
+    found = Counter((r.county, r.member_category, r.membership_year, r.total_kids) for r in sharing.deidentified_profile(table, "x").collect())
+    assert found == {("A", "Family", 10, 5): 5, (None, "Family", 10, 5): 5, ("A", None, None, 5): 6}
+    assert read.value == 2 * len(rows)
